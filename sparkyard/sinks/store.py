@@ -62,8 +62,14 @@ class TableStore:
 
     def _commit(self, table: str, action: str, part: str, tag: str | None,
                 schema: T.StructType, seq: int) -> None:
-        row = (seq, action, part, tag, schema.json(), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-        (self.spark.createDataFrame([row], _LOG_SCHEMA).coalesce(1)
+        self._commit_entries(table, [(seq, action, part, tag)], schema)
+
+    def _commit_entries(self, table: str, entries: list[tuple], schema: T.StructType) -> None:
+        """Append log rows ``(seq, action, part, tag)`` in one file, so they
+        become visible together."""
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        rows = [(*e, schema.json(), now) for e in entries]
+        (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._log_path(table)))
 
     def _live(self, table: str) -> tuple[list, int]:
@@ -105,6 +111,17 @@ class TableStore:
             return None
         return self._write(table, df, "append", partition_by, tag)
 
+    def promote(self, source: str, target: str) -> None:
+        """Make ``source``'s current contents the contents of ``target``
+        without copying: ``target``'s log is pointed at the same part folders."""
+        live, _ = self._live(source)
+        if not live:
+            raise ValueError(f"table {source} does not exist")
+        _, seq = self._live(target)
+        schema = T.StructType.fromJson(json.loads(live[-1].schema_json))
+        self._commit_entries(target, [(seq + i, "replace" if i == 0 else "append", e.part, None)
+                                      for i, e in enumerate(live)], schema)
+
     def ensure(self, table: str, schema: T.StructType) -> None:
         """Create an empty table with ``schema`` if it does not exist yet."""
         if not self.exists(table):
