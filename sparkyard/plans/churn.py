@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sparkyard.functions.bands import age_band, premium_band, tenure_band
 from sparkyard.operators import quality
-from sparkyard.sinks.maintenance import assert_unique_key, incremental_source, merge_upsert
+from sparkyard.sinks.maintenance import checked_unique, incremental_source, merge_upsert
 from sparkyard.sinks.store import TableStore
 from sparkyard.sources.tables import read_table
 
@@ -94,7 +94,7 @@ def build_fact_churn(stg_termination: DataFrame, enriched: DataFrame,
             .join(stg_churn, "individual_id", "left")
             .select(*FACT_COLUMNS).distinct())
     if check_key:
-        assert_unique_key(fact, FACT_KEY, "fact_churn")
+        fact = checked_unique(fact, FACT_KEY, "fact_churn")
     return fact
 
 

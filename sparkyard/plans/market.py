@@ -18,7 +18,7 @@ from sparkyard.functions.columns import symbol_date_key
 from sparkyard.operators import forecast as fc
 from sparkyard.operators import quality
 from sparkyard.operators.indicators import daily_returns, series_bars, with_analytics, with_indicators
-from sparkyard.sinks.maintenance import assert_unique_key, merge_upsert, replace_by_key, scd2_snapshot
+from sparkyard.sinks.maintenance import merge_upsert, replace_by_key, scd2_snapshot
 from sparkyard.sinks.store import TableStore
 from sparkyard.sources import quotes
 from sparkyard.sources.tables import read_table

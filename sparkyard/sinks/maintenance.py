@@ -25,6 +25,14 @@ def assert_unique_key(df: DataFrame, keys: Sequence[str], what: str = "source")
         raise DuplicateKeyError(f"{what} has a repeated key on {list(keys)}")
 
 
+def checked_unique(df: DataFrame, keys: Sequence[str], what: str = "source") -> DataFrame:
+    """``df`` checkpointed to the shared checkpoint folder, after checking its
+    key. The rows are computed once for both the check and later use."""
+    fixed = df.checkpoint(eager=True)
+    assert_unique_key(fixed, keys, what)
+    return fixed
+
+
 def replace_by_key(target: DataFrame, source: DataFrame, key: str,
                    keys_to_replace: DataFrame | Sequence | None = None) -> DataFrame:
     """Delete the target rows of the listed key values, then add ``source``.
@@ -49,7 +57,7 @@ def merge_upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str
     """MERGE on ``keys``: matching target rows are replaced by the source row,
     new keys are inserted, all other target rows stay. NULL keys never match."""
     if check_source:
-        assert_unique_key(source, keys)
+        source = checked_unique(source, keys)
     if target is None:
         return source
     src = source.select(*target.columns)
@@ -93,7 +101,7 @@ def scd2_snapshot(snapshot: DataFrame | None, source: DataFrame, keys: Sequence[
     with the source; closed history is passed through unshuffled.
     """
     if check_source:
-        assert_unique_key(source, keys)
+        source = checked_unique(source, keys)
     data_cols = source.columns
     start = (valid_from if valid_from is not None else F.col(updated_at)).cast("timestamp_ntz")
     src = source.withColumn("_start", start)
