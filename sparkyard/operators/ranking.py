@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkyard.session import checkpointed
+
 _LOCAL_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -22,7 +24,7 @@ def dense_index(df: DataFrame, order_col: str, out_col: str = "position",
     parts = num_partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = (df.repartitionByRange(parts, order_col).sortWithinPartitions(order_col)
               .withColumn("_mid", F.monotonically_increasing_id()))
-    fixed = ranged.checkpoint(eager=True)
+    fixed = checkpointed(ranged)
     mask = (1 << _LOCAL_BITS) - 1
     located = (fixed.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
                .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(mask))))

@@ -141,6 +141,7 @@ class ChurnInputs:
         self.terminations = terminations if terminations is not None else \
             read_table(spark, data_dir, "terminations")
         self.autoinsurance_churn = read_table(spark, data_dir, "autoinsurance_churn")
+        self._enriched: DataFrame | None = None
 
     def stg_customer(self): return build_stg_customer(self.policyholders)
     def stg_address(self): return build_stg_address(self.addresses)
@@ -149,7 +150,11 @@ class ChurnInputs:
     def stg_autoinsurance_churn(self): return build_stg_autoinsurance_churn(self.autoinsurance_churn)
 
     def customer_enriched(self):
-        return build_customer_enriched(self.stg_customer(), self.stg_demographic(), self.stg_address())
+        """One DataFrame per instance, so persisting it serves every model."""
+        if self._enriched is None:
+            self._enriched = build_customer_enriched(self.stg_customer(), self.stg_demographic(),
+                                                     self.stg_address())
+        return self._enriched
 
     def fact_churn(self, check_key: bool = True):
         return build_fact_churn(self.stg_termination(), self.customer_enriched(),
@@ -264,13 +269,18 @@ def run_churn_warehouse(spark: SparkSession, m: ChurnInputs, store: TableStore)
              "int_customer_enriched": m.customer_enriched()}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    enriched = spark.table("int_customer_enriched")
-    dim_c = store.replace("dim_customer", build_dim_customer(enriched))
-    dim_a = store.replace("dim_address", build_dim_address(enriched))
-    fact = update_fact_churn(store, m)
-    store.replace("churn_map", build_churn_map(fact, dim_a))
-    metrics = store.replace("churn_metrics", build_churn_metrics(fact))
-    report = store.replace("test_results", not_null_tests(m, fact, dim_c, dim_a))
+    # the enriched view feeds both dimensions, the fact and a test: keep it
+    # for this run (lost blocks are recomputed from the view's lineage)
+    enriched = m.customer_enriched().persist()
+    try:
+        dim_c = store.replace("dim_customer", build_dim_customer(enriched))
+        dim_a = store.replace("dim_address", build_dim_address(enriched))
+        fact = update_fact_churn(store, m)
+        store.replace("churn_map", build_churn_map(fact, dim_a))
+        metrics = store.replace("churn_metrics", build_churn_metrics(fact))
+        report = store.replace("test_results", not_null_tests(m, fact, dim_c, dim_a))
+    finally:
+        enriched.unpersist()
     return {"churn_metrics": metrics, "test_results": report, "fact_churn": fact}
 
 

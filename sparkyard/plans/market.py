@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkyard.functions.columns import symbol_date_key
+from sparkyard.functions.columns import strip_quotes, symbol_date_key
 from sparkyard.operators import forecast as fc
 from sparkyard.operators import quality
 from sparkyard.operators.indicators import daily_returns, series_bars, with_analytics, with_indicators
@@ -245,12 +245,13 @@ def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_market_data(bars: DataFrame, forecasts: DataFrame) -> DataFrame:
-    """Actuals (forecast columns NULL) stacked on forecasts (actual NULL)."""
+    """Actuals (forecast columns NULL) stacked on forecasts (actual NULL);
+    series names lose any double quotes on the way back to symbols."""
     actual = bars.select("symbol", "date", F.col("close").alias("actual"),
                          F.lit(None).cast("double").alias("forecast"),
                          F.lit(None).cast("double").alias("lower_bound"),
                          F.lit(None).cast("double").alias("upper_bound"))
-    predicted = forecasts.select(F.col("series").alias("symbol"), F.to_date("ts").alias("date"),
+    predicted = forecasts.select(strip_quotes("series").alias("symbol"), F.to_date("ts").alias("date"),
                                  F.lit(None).cast("double").alias("actual"),
                                  "forecast", "lower_bound", "upper_bound")
     return actual.unionByName(predicted)

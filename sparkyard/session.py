@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job benefits from: adaptive execution (partition coalescing,
 # skew-join splitting, runtime broadcast), UTC session time and Arrow transfer.
@@ -57,6 +57,13 @@ def scratch_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back: its rows
+    are computed once and later jobs do not recompute its lineage."""
+    scratch_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder path below :func:`scratch_root`."""
     path = f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

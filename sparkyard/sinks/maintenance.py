@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkyard.session import checkpointed
+
 
 class DuplicateKeyError(ValueError):
     """A source that must be keyed holds a repeated key."""
@@ -28,7 +30,7 @@ def assert_unique_key(df: DataFrame, keys: Sequence[str], what: str = "source")
 def checked_unique(df: DataFrame, keys: Sequence[str], what: str = "source") -> DataFrame:
     """``df`` checkpointed to the shared checkpoint folder, after checking its
     key. The rows are computed once for both the check and later use."""
-    fixed = df.checkpoint(eager=True)
+    fixed = checkpointed(df)
     assert_unique_key(fixed, keys, what)
     return fixed
 

@@ -10,7 +10,8 @@ the log since its last ``replace``. So:
 * an append with a ``tag`` (for example a streaming batch id) that was already
   committed is skipped, so replaying it cannot add rows twice.
 
-The log is tiny (one row per commit); it is the only thing read on the driver.
+The log is tiny (one row per commit); it is the only thing read on the driver,
+once per store object, which then keeps it in step with its own commits.
 This assumes one writer per table at a time.
 """
 
@@ -19,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +39,22 @@ _LOG_SCHEMA = T.StructType([
 ])
 
 
+class _Entry(NamedTuple):
+    seq: int
+    action: str
+    part: str
+    tag: str | None
+    schema_json: str
+
+
 class TableStore:
     """Stored tables below ``root`` (a path every executor can reach)."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # log entries per table, read once and then kept in step with our own commits
+        self._logs: dict[str, list[_Entry]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "warehouse") -> "TableStore":
@@ -54,11 +66,14 @@ class TableStore:
         return f"{self.root}/{table}/_log"
 
     def _entries(self, table: str) -> list:
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(table))
-            return sorted(log.collect(), key=lambda r: r.seq)
-        except AnalysisException:
-            return []
+        if table not in self._logs:
+            try:
+                log = self.spark.read.schema(_LOG_SCHEMA).parquet(self._log_path(table))
+                rows = sorted(log.collect(), key=lambda r: r.seq)
+                self._logs[table] = [_Entry(r.seq, r.action, r.part, r.tag, r.schema_json) for r in rows]
+            except AnalysisException:
+                self._logs[table] = []
+        return self._logs[table]
 
     def _commit(self, table: str, action: str, part: str, tag: str | None,
                 schema: T.StructType, seq: int) -> None:
@@ -69,8 +84,10 @@ class TableStore:
         become visible together."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(*e, schema.json(), now) for e in entries]
+        known = self._entries(table)
         (self.spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1)
          .write.mode("append").parquet(self._log_path(table)))
+        known.extend(_Entry(*e, schema.json()) for e in entries)
 
     def _live(self, table: str) -> tuple[list, int]:
         entries = self._entries(table)

@@ -7,7 +7,7 @@ from sparkyard.operators import forecast as fc
 from sparkyard.operators.indicators import series_bars, with_analytics, with_indicators
 from sparkyard.plans import market
 from tests.conftest import data_dir
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, duckdb_rows
 
 CASES = [
     (market.stock_trend, market.STOCK_TREND_SQL, False),
@@ -117,3 +117,23 @@ def test_prices_load_is_idempotent(spark):
     got = market.market_prices_load(spark, data_dir("sf0.01"))
     lo, hi = got.agg(F.min("date"), F.max("date")).first()
     assert lo >= dt.date(2024, 7, 5) and hi < dt.date(2025, 1, 1)
+
+
+def test_return_quantiles_within_rank_bound(spark):
+    d = data_dir("sf0.01")
+    _, rows = duckdb_rows(
+        "WITH b AS (SELECT DISTINCT * FROM price_bars WHERE close IS NOT NULL), "
+        "r AS (SELECT symbol, CASE WHEN lag(close) OVER w <> 0 THEN (close - lag(close) OVER w) / lag(close) OVER w END AS x "
+        "FROM b WINDOW w AS (PARTITION BY symbol ORDER BY date)) "
+        "SELECT symbol, list(x ORDER BY x) FROM r WHERE x IS NOT NULL GROUP BY symbol", d)
+    returns = dict(rows)
+    got = market.approx_return_quantiles(spark, d).collect()
+    assert {r.symbol for r in got} == set(returns)
+    for r in got:
+        xs = returns[r.symbol]
+        n = len(xs)
+        assert r.n_returns == n
+        for q, v in ((0.01, r.p01), (0.5, r.p50), (0.99, r.p99)):
+            ranks = [i + 1 for i, x in enumerate(xs) if abs(x - v) <= 1e-12 * max(1.0, abs(x))]
+            assert ranks, (r.symbol, q, v)
+            assert min(abs(k - q * n) for k in ranks) <= 0.01 * n + 1, (r.symbol, q)
