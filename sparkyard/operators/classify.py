@@ -3,8 +3,8 @@
 Every row is scored by a model trained on the other folds only, so no score
 has seen its own label. Folds come from a hash of the id, so they are stable
 across runs and need no shuffle to assign. Numeric columns are imputed with
-the training mean, dates become day numbers, and text columns are one-hot
-encoded (NULL and unseen values get their own slot).
+their mean, dates become day numbers, and text columns are one-hot encoded
+(NULL gets its own slot); this preparation reads no labels.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkyard.session import checkpointed
+
 _NUMERIC = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType, T.DecimalType)
 
 
@@ -42,7 +44,8 @@ def feature_frame(df: DataFrame, id_col: str, label_col: str,
     return df.select(*cols), numeric, text
 
 
-def logistic_pipeline(numeric: list[str], text: list[str], reg: float = 0.01) -> Pipeline:
+def feature_pipeline(numeric: list[str], text: list[str]) -> Pipeline:
+    """Label-free preparation: mean imputation, one-hot text, scaling."""
     imputed = [f"{c}_i" for c in numeric]
     stages = [Imputer(inputCols=numeric, outputCols=imputed, strategy="mean")] if numeric else []
     stages += [StringIndexer(inputCol=c, outputCol=f"{c}_x", handleInvalid="keep") for c in text]
@@ -51,22 +54,27 @@ def logistic_pipeline(numeric: list[str], text: list[str], reg: float = 0.01) ->
                                     handleInvalid="keep"))
     stages += [VectorAssembler(inputCols=imputed + [f"{c}_v" for c in text], outputCol="raw",
                                handleInvalid="keep"),
-               StandardScaler(inputCol="raw", outputCol="features", withMean=False),
-               LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                                  elasticNetParam=0.0, maxIter=100)]
+               StandardScaler(inputCol="raw", outputCol="features", withMean=False)]
     return Pipeline(stages=stages)
 
 
 def out_of_fold_scores(df: DataFrame, id_col: str, label_col: str, exclude: Sequence[str] = (),
                        folds: int = 3, reg: float = 0.01) -> DataFrame:
     """``id_col, score``: P(label = 1) for every row from the model of the
-    other ``folds - 1`` folds."""
+    other ``folds - 1`` folds.
+
+    The feature preparation never reads labels, so it is fitted once on all
+    rows and its output checkpointed; only the classifier is fitted per fold.
+    """
     frame, numeric, text = feature_frame(df, id_col, label_col, exclude)
-    frame = frame.withColumn("_fold", F.pmod(F.xxhash64(F.col(id_col)), F.lit(folds)))
+    prepared = feature_pipeline(numeric, text).fit(frame).transform(frame).select(
+        id_col, "label", "features", F.pmod(F.xxhash64(F.col(id_col)), F.lit(folds)).alias("_fold"))
+    prepared = checkpointed(prepared)
     scored = None
     for k in range(folds):
-        model = logistic_pipeline(numeric, text, reg).fit(frame.where(F.col("_fold") != k))
-        part = model.transform(frame.where(F.col("_fold") == k)).select(
+        model = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
+                                   elasticNetParam=0.0, maxIter=100).fit(prepared.where(F.col("_fold") != k))
+        part = model.transform(prepared.where(F.col("_fold") == k)).select(
             id_col, vector_to_array("probability")[1].alias("score"))
         scored = part if scored is None else scored.unionByName(part)
     return scored
