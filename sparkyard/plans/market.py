@@ -18,7 +18,8 @@ from sparkyard.functions.columns import strip_quotes, symbol_date_key
 from sparkyard.operators import forecast as fc
 from sparkyard.operators import quality
 from sparkyard.operators.indicators import daily_returns, series_bars, with_analytics, with_indicators
-from sparkyard.sinks.maintenance import merge_upsert, replace_by_key, scd2_snapshot
+from sparkyard.sinks.history import record_run
+from sparkyard.sinks.maintenance import merge_upsert, replace_by_key
 from sparkyard.sinks.store import TableStore
 from sparkyard.sources import quotes
 from sparkyard.sources.tables import read_table
@@ -325,10 +326,9 @@ def snapshot_indicators(store: TableStore, price_bars: DataFrame, as_of, days: i
     source = build_indicators(window).select(
         "symbol", "date", "close", "ma_5", "ma_20", "trend", "avg_gain", "avg_loss", "rsi",
         "daily_price_return")
-    snap = scd2_snapshot(store.read("indicator_snapshot"), source, SNAPSHOT_KEY, "date",
-                         dt.datetime.combine(_as_date(as_of), dt.time()),
-                         valid_from=F.col("date").cast("timestamp_ntz"))
-    return store.replace("indicator_snapshot", snap)
+    return record_run(store, "indicator_snapshot", source, SNAPSHOT_KEY, "date",
+                      dt.datetime.combine(_as_date(as_of), dt.time()),
+                      valid_from=F.col("date").cast("timestamp_ntz"))
 
 
 # ---------------------------------------------------------------- oracle SQL (DuckDB)

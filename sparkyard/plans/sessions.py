@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkyard.operators import quality
-from sparkyard.sinks.maintenance import scd2_snapshot
+from sparkyard.sinks.history import record_run
 from sparkyard.sinks.store import TableStore
 from sparkyard.sources.tables import read_table
 
@@ -93,9 +93,8 @@ def publish_audited(store: TableStore, table: str, df: DataFrame, key: str) -> D
 def snapshot_sessions(store: TableStore, summary: DataFrame, as_of) -> DataFrame:
     """One run of the session summary's type-2 history keyed on ``sessionId``
     with ``ts`` as update time; sessions missing from ``summary`` close at ``as_of``."""
-    snap = scd2_snapshot(store.read("session_summary_snapshot"), summary.select(*SUMMARY_COLUMNS),
-                         ["sessionId"], "ts", as_of)
-    return store.replace("session_summary_snapshot", snap)
+    return record_run(store, "session_summary_snapshot", summary.select(*SUMMARY_COLUMNS),
+                      ["sessionId"], "ts", as_of)
 
 
 # ---------------------------------------------------------------- oracle SQL (DuckDB)

@@ -84,13 +84,14 @@ def incremental_source(source: DataFrame, target: DataFrame | None, mark_col: st
     return source.where(mark.isNull() | (F.col(mark_col) > mark))
 
 
-def scd2_snapshot(snapshot: DataFrame | None, source: DataFrame, keys: Sequence[str],
-                  updated_at: str, as_of, valid_from=None,
-                  check_source: bool = True) -> DataFrame:
-    """Type-2 history with the timestamp strategy and hard-delete invalidation.
+def scd2_step(open_rows: DataFrame | None, source: DataFrame, keys: Sequence[str],
+              updated_at: str, as_of, valid_from=None,
+              check_source: bool = True) -> tuple[DataFrame | None, DataFrame]:
+    """One type-2 run against the currently open rows only.
 
-    ``snapshot`` has the source columns plus ``valid_from`` and ``valid_to``
-    (NULL while open). Against the open row of each key:
+    Returns ``(closed_now, open_after)``: rows this run closes and the open
+    rows after it. Rules against the open row of each key (timestamp
+    strategy, hard deletes invalidated):
 
     * no open row: insert with ``valid_from = updated_at``;
     * newer ``updated_at``: close the old row at the new ``updated_at`` and
@@ -99,40 +100,45 @@ def scd2_snapshot(snapshot: DataFrame | None, source: DataFrame, keys: Sequence[
     * key absent from the source: close the open row at ``as_of``.
 
     ``valid_from`` (a Column over the source) overrides the start time of new
-    rows, e.g. midnight of a date column. One full outer join of the open rows
-    with the source; closed history is passed through unshuffled.
+    rows, e.g. midnight of a date column. Already closed history is never
+    read, so a run's cost follows the open rows and the source, not the
+    length of the history.
     """
     if check_source:
         source = checked_unique(source, keys)
     data_cols = source.columns
     start = (valid_from if valid_from is not None else F.col(updated_at)).cast("timestamp_ntz")
     src = source.withColumn("_start", start)
-    new_rows = (lambda df: df.select(*data_cols, F.col("_start").alias("valid_from"),
-                                     F.lit(None).cast("timestamp_ntz").alias("valid_to")))
-    if snapshot is None:
-        return new_rows(src)
+    no_end = F.lit(None).cast("timestamp_ntz")
+    if open_rows is None:
+        return None, src.select(*data_cols, F.col("_start").alias("valid_from"), no_end.alias("valid_to"))
 
-    closed = snapshot.where(F.col("valid_to").isNotNull())
-    open_rows = snapshot.where(F.col("valid_to").isNull())
-    o = open_rows.select(*[F.col(c).alias(f"o_{c}") for c in open_rows.columns])
-    s = src.select(*[F.col(c).alias(f"s_{c}") for c in src.columns])
+    o = open_rows.select(*[F.col(c).alias(f"o_{c}") for c in open_rows.columns], F.lit(True).alias("o__in"))
+    s = src.select(*[F.col(c).alias(f"s_{c}") for c in src.columns], F.lit(True).alias("s__in"))
     cond = [F.col(f"o_{k}").eqNullSafe(F.col(f"s_{k}")) for k in keys]
-    joined = o.join(s, cond, "full_outer")
-    has_o = F.col(f"o_{keys[0]}").isNotNull() | F.col("o_valid_from").isNotNull()
-    has_s = F.col("s__start").isNotNull() | F.col(f"s_{keys[0]}").isNotNull()
+    # the join feeds both outputs: compute it once
+    joined = checkpointed(o.join(s, cond, "full_outer"))
+    has_o, has_s = F.col("o__in").isNotNull(), F.col("s__in").isNotNull()
     newer = F.col(f"s_{updated_at}") > F.col(f"o_{updated_at}")
     as_of_ts = F.lit(as_of).cast("timestamp_ntz")
+    old_cols = [F.col(f"o_{c}").alias(c) for c in data_cols] + [F.col("o_valid_from").alias("valid_from")]
+    new_cols = [F.col(f"s_{c}").alias(c) for c in data_cols] + [F.col("s__start").alias("valid_from")]
+
+    closed_now = joined.where(has_o & (~has_s | newer)).select(
+        *old_cols, F.when(~has_s, as_of_ts).otherwise(F.col("s__start")).alias("valid_to"))
+    kept = joined.where(has_o & has_s & ~newer).select(*old_cols, no_end.alias("valid_to"))
+    inserted = joined.where(has_s & (~has_o | newer)).select(*new_cols, no_end.alias("valid_to"))
+    return closed_now, kept.unionByName(inserted)
 
-    # old open rows: kept, closed at the new update, or closed at as_of
-    old_part = joined.where(has_o).select(
-        *[F.col(f"o_{c}").alias(c) for c in data_cols],
-        F.col("o_valid_from").alias("valid_from"),
-        F.when(~has_s, as_of_ts)
-         .when(newer, F.col(f"s__start"))
-         .otherwise(F.lit(None).cast("timestamp_ntz")).alias("valid_to"))
-    # new rows: unseen keys and newer versions
-    new_part = joined.where(has_s & (~has_o | newer)).select(
-        *[F.col(f"s_{c}").alias(c) for c in data_cols],
-        F.col("s__start").alias("valid_from"),
-        F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-    return closed.select(*data_cols, "valid_from", "valid_to").unionByName(old_part).unionByName(new_part)
+
+def scd2_snapshot(snapshot: DataFrame | None, source: DataFrame, keys: Sequence[str],
+                  updated_at: str, as_of, valid_from=None,
+                  check_source: bool = True) -> DataFrame:
+    """The whole type-2 history after one run (see :func:`scd2_step`):
+    closed history, rows closed now, and the open rows."""
+    if snapshot is None:
+        return scd2_step(None, source, keys, updated_at, as_of, valid_from, check_source)[1]
+    closed = snapshot.where(F.col("valid_to").isNotNull())
+    closed_now, open_after = scd2_step(snapshot.where(F.col("valid_to").isNull()), source, keys,
+                                       updated_at, as_of, valid_from, check_source)
+    return closed.unionByName(closed_now).unionByName(open_after)
