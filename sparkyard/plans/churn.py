@@ -251,10 +251,17 @@ def check_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_fact_churn(store: TableStore, m: ChurnInputs, lookback_days: int = 0) -> DataFrame:
     """Incremental fact: on an empty (or missing) table build it in full;
     later runs take only fact rows dated past the stored high-water mark and
-    merge them on (individual_id, churn_date). Returns the stored table."""
+    merge them on (individual_id, churn_date). With ``lookback_days`` of 0 no
+    key can match, so the merge appends; a lookback rewrites the table.
+    Returns the stored table."""
     target = store.read("fact_churn")
     full = m.fact_churn(check_key=False)
     source = incremental_source(full, target, "churn_date", lookback_days)
+    if target is not None and lookback_days == 0:
+        # every new row is dated after every stored row, so no key can match:
+        # the merge is an append and the stored fact is not rewritten
+        store.append("fact_churn", checked_unique(source, FACT_KEY, "fact_churn source"))
+        return store.read("fact_churn")
     merged = merge_upsert(target, source, FACT_KEY, check_source=True)
     return store.replace("fact_churn", merged)
 

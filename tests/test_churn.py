@@ -71,3 +71,21 @@ def test_fact_key_conflict_fails(spark):
     flag = spark.createDataFrame([(1, 1.0)], "individual_id long, churn_flag double")
     with pytest.raises(DuplicateKeyError):
         churn.build_fact_churn(term, enriched, flag)
+
+
+def test_incremental_rerun_changes_nothing_and_lookback_merges(spark):
+    import datetime as dt
+
+    from sparkyard.sinks.store import TableStore
+    d = data_dir("sf0.01")
+    terms = spark.read.parquet(d + "/terminations.parquet")
+    store = TableStore.fresh(spark, "incremental-test")
+    early = churn.ChurnInputs(spark, d, terms.where(F.col("acct_suspd_date") <= F.lit(dt.date(2022, 6, 30))))
+    first = churn.update_fact_churn(store, early).count()
+    later = churn.ChurnInputs(spark, d, terms)
+    second = churn.update_fact_churn(store, later).collect()
+    again = churn.update_fact_churn(store, later).collect()
+    assert len(second) >= first and sorted(map(repr, second)) == sorted(map(repr, again))
+    looked_back = churn.update_fact_churn(store, later, lookback_days=400).collect()
+    keys = [(r.individual_id, r.churn_date) for r in looked_back]
+    assert len(keys) == len(set(keys)) and len(looked_back) >= len(second)
