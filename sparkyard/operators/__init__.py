@@ -1,0 +1 @@
+"""DataFrame operators: indicators, forecasts, checks, ranking, vectors, encoders, classifiers."""

@@ -1,0 +1 @@
+"""Jobs over the raw tables, one module per area, each with DuckDB SQL stating its results."""

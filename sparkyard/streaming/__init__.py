@@ -1,0 +1 @@
+"""Structured Streaming ingest jobs with restartable progress and idempotent sinks."""

@@ -128,8 +128,8 @@ def start_channel_day_stream(spark: SparkSession, landing: str, channels: DataFr
                              max_files: int | None = None) -> StreamingQuery:
     """Distinct sessions per (day, channel), counting rows however late they
     arrive. Each batch adds its unseen (day, channel, sessionId) triples to a
-    stored set (compared only on the batch's days) and appends the updated
-    counts of the groups it touched."""
+    stored set (written sorted by day and compared only on the batch's day
+    range) and appends the updated counts of the groups it touched."""
     chan = channels.where(F.col("sessionId").isNotNull()).select("sessionId", "channel")
 
     def batch(times: DataFrame, batch_id: int) -> None:
@@ -138,12 +138,13 @@ def start_channel_day_stream(spark: SparkSession, landing: str, channels: DataFr
                    .select(F.to_date("ts").alias("day"), "channel", "sessionId").distinct())
         seen = store.read(SESSION_SET)
         if seen is not None:
-            days = triples.select("day").distinct()
-            seen = seen.join(days, "day", "left_semi")
+            lo, hi = triples.agg(F.min("day"), F.max("day")).first()
+            # the set is stored sorted by day, so this range skips most row groups
+            seen = seen.where(F.col("day").between(lo, hi))
             cond = [triples["day"] == seen["day"], triples["channel"].eqNullSafe(seen["channel"]),
                     triples["sessionId"] == seen["sessionId"]]
             triples = triples.join(seen, cond, "left_anti")
-        store.append(SESSION_SET, triples, tag=tag)
+        store.append(SESSION_SET, triples.sortWithinPartitions("day"), tag=tag)
         touched = triples.select("day", "channel").distinct()
         updates = channel_day_counts(store).alias("c").join(
             touched.alias("t"), (F.col("c.day") == F.col("t.day")) & F.col("c.channel").eqNullSafe(F.col("t.channel")),
