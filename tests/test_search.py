@@ -86,3 +86,15 @@ def test_approximate_neighbours_recall(spark, sf):
     recall = sum(len(truth[i] & found.get(i, set())) / len(truth[i]) for i in truth) / len(truth)
     assert recall >= 0.9, recall
     assert all(len(v) == 5 for v in found.values())
+
+
+def test_many_queries_match_single_query_search(spark):
+    from sparkyard.operators import vectors as vec
+    cands = vec.with_dimension(spark.read.parquet(data_dir("sf0.01") + "/article_vectors.parquet"), 384)
+    ids = [r.id for r in cands.select("id").orderBy("id").limit(3).collect()]
+    many = vec.top_k_for_vectors(cands, cands.where(F.col("id").isin(ids)), 5).collect()
+    for qid in ids:
+        one = vec.top_k_for_vector(cands, cands.where(F.col("id") == qid).select("values").scalar(), 5)
+        want = [(r.id, round(r.score, 9)) for r in one.orderBy("rank").collect()]
+        got = [(r.neighbor_id, round(r.score, 9)) for r in sorted(many, key=lambda r: r.rank) if r.id == qid]
+        assert got == want
