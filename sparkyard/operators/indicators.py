@@ -1,10 +1,10 @@
 """Per-symbol time-series indicators over daily bars.
 
 Every window partitions by symbol and orders by date; frames count rows, not
-days. All windows of a job share one window spec, so Spark plans a single
-exchange on ``symbol`` and a single sort for the de-duplication step and every
-indicator after it (bars of one symbol are bounded by its trading days, so one
-series fits one task).
+days. Copies are removed first by a map-side-combining aggregation; all
+windows of a job then share one window spec, so Spark plans one exchange on
+``symbol`` and one sort for every indicator (bars of one symbol are bounded
+by its trading days, so one series fits one task).
 """
 
 from __future__ import annotations
@@ -26,18 +26,15 @@ def trailing(n: int):
 
 
 def series_bars(price_bars: DataFrame, require_close: bool = True) -> DataFrame:
-    """Distinct bars in series order.
+    """Distinct bars, one per (symbol, date).
 
-    Rows equal in (symbol, date) are copies, so a copy is recognised as a row
-    whose predecessor in the symbol's date order has the same date. This
-    removes copies inside the per-symbol window instead of with a separate
-    shuffle for ``distinct``.
+    Rows equal in (symbol, date) are copies. They are dropped by an
+    aggregation that combines map-side, so even a bar copied a million times
+    crosses the shuffle once per task; the per-symbol windows that follow then
+    see bounded series (one row per trading day).
     """
     bars = price_bars.where(F.col("close").isNotNull()) if require_close else price_bars
-    prev_date = F.lag("date").over(series_window())
-    return (bars.withColumn("_prev_date", prev_date)
-            .where(F.col("_prev_date").isNull() | (F.col("_prev_date") != F.col("date")))
-            .drop("_prev_date"))
+    return bars.dropDuplicates(["symbol", "date"])
 
 
 def price_change() -> Column:

@@ -9,7 +9,8 @@ read the raw tables from ``data_dir``.
 
 Joins are plain equi-joins; adaptive execution splits a skewed key (many
 households at one address) and broadcasts small sides once their size is
-measured. ``*_SQL`` constants state each model in DuckDB SQL over the raw
+measured. Models that are distinct sets de-duplicate their inputs first, so
+repeated rows combine map-side instead of multiplying in a join. ``*_SQL`` constants state each model in DuckDB SQL over the raw
 tables; the tests compare both.
 """
 
@@ -73,25 +74,44 @@ def build_customer_enriched(stg_customer: DataFrame, stg_demographic: DataFrame,
                     "city", "state", "county", "lat", "lon"))
 
 
-def build_dim_customer(enriched: DataFrame) -> DataFrame:
-    return enriched.select("individual_id", F.col("age_in_years").alias("age"), "marital_status",
-                           "has_children", "length_of_residence").distinct()
+def build_dim_customer(stg_customer: DataFrame, stg_demographic: DataFrame) -> DataFrame:
+    """Distinct customer attributes of the enriched customers. Addresses never
+    change which demographic rows a customer meets, so they are left out, and
+    both sides are de-duplicated before the join: repeated rows (however many)
+    combine map-side instead of multiplying in the join."""
+    c = stg_customer.select("individual_id", F.col("age_in_years").alias("age")).distinct()
+    d = stg_demographic.select("individual_id", "marital_status", "has_children",
+                               "length_of_residence").distinct()
+    return c.join(d, "individual_id", "left").select(
+        "individual_id", "age", "marital_status", "has_children", "length_of_residence")
 
 
-def build_dim_address(enriched: DataFrame) -> DataFrame:
-    """Distinct location per customer (not per address)."""
-    return enriched.select("individual_id", "city", "state", "county", "lat", "lon").distinct()
+def build_dim_address(stg_customer: DataFrame, stg_address: DataFrame) -> DataFrame:
+    """Distinct location per customer (not per address) of the enriched
+    customers; demographics only repeat rows, so they are left out."""
+    c = stg_customer.select("individual_id", "address_id").distinct()
+    a = stg_address.select("address_id", "city", "state", "county", "lat", "lon").distinct()
+    return (c.join(a, "address_id", "left")
+            .select("individual_id", "city", "state", "county", "lat", "lon").distinct())
 
 
-def build_fact_churn(stg_termination: DataFrame, enriched: DataFrame,
+def build_fact_churn(stg_termination: DataFrame, stg_customer: DataFrame, stg_address: DataFrame,
                      stg_churn: DataFrame, check_key: bool = True) -> DataFrame:
     """One row per customer suspension with location, age, tenure, premium and
-    churn flag. Terminations without a customer are dropped; rows are distinct;
-    two different rows with one (individual_id, churn_date) fail the job."""
-    cust = enriched.select("individual_id", "city", "state", "county", "age_in_years",
-                           "days_tenure", "annual_premium")
-    fact = (stg_termination.join(cust, "individual_id", "inner")
-            .join(stg_churn, "individual_id", "left")
+    churn flag: terminations inner-joined to the enriched customers, then
+    left-joined to the churn flag; rows are distinct, and two different rows
+    with one (individual_id, churn_date) fail the job.
+
+    Because the result is distinct, every input is de-duplicated on the
+    columns it contributes before joining, and demographics (which only
+    repeat rows) are not joined at all."""
+    c = stg_customer.select("individual_id", "address_id", "age_in_years", "days_tenure",
+                            "annual_premium").distinct()
+    a = stg_address.select("address_id", "city", "state", "county").distinct()
+    cust = c.join(a, "address_id", "left").select(
+        "individual_id", "city", "state", "county", "age_in_years", "days_tenure", "annual_premium")
+    fact = (stg_termination.distinct().join(cust, "individual_id", "inner")
+            .join(stg_churn.distinct(), "individual_id", "left")
             .select(*FACT_COLUMNS).distinct())
     if check_key:
         fact = checked_unique(fact, FACT_KEY, "fact_churn")
@@ -157,9 +177,15 @@ class ChurnInputs:
         return self._enriched
 
     def fact_churn(self, check_key: bool = True):
-        return build_fact_churn(self.stg_termination(), self.customer_enriched(),
+        return build_fact_churn(self.stg_termination(), self.stg_customer(), self.stg_address(),
                                 self.stg_autoinsurance_churn(), check_key)
 
+    def dim_customer(self):
+        return build_dim_customer(self.stg_customer(), self.stg_demographic())
+
+    def dim_address(self):
+        return build_dim_address(self.stg_customer(), self.stg_address())
+
 
 def stg_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return ChurnInputs(spark, data_dir).stg_customer()
@@ -186,11 +212,11 @@ def customer_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_dim_customer(ChurnInputs(spark, data_dir).customer_enriched())
+    return ChurnInputs(spark, data_dir).dim_customer()
 
 
 def dim_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_dim_address(ChurnInputs(spark, data_dir).customer_enriched())
+    return ChurnInputs(spark, data_dir).dim_address()
 
 
 def fact_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,7 +225,7 @@ def fact_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_map(spark: SparkSession, data_dir: str) -> DataFrame:
     m = ChurnInputs(spark, data_dir)
-    return build_churn_map(m.fact_churn(), build_dim_address(m.customer_enriched()))
+    return build_churn_map(m.fact_churn(), m.dim_address())
 
 
 def churn_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,8 +253,8 @@ def not_null_tests(m: ChurnInputs, fact: DataFrame | None = None,
     """The warehouse's ten not-null tests as one report."""
     enriched = m.customer_enriched()
     fact = fact if fact is not None else m.fact_churn()
-    dim_c = dim_customer_df if dim_customer_df is not None else build_dim_customer(enriched)
-    dim_a = dim_address_df if dim_address_df is not None else build_dim_address(enriched)
+    dim_c = dim_customer_df if dim_customer_df is not None else m.dim_customer()
+    dim_a = dim_address_df if dim_address_df is not None else m.dim_address()
     return quality.not_null_report([
         ("not_null_stg_customer_individual_id", m.stg_customer(), "individual_id"),
         ("not_null_stg_address_address_id", m.stg_address(), "address_id"),
@@ -269,25 +295,21 @@ def update_fact_churn(store: TableStore, m: ChurnInputs, lookback_days: int = 0)
 def run_churn_warehouse(spark: SparkSession, m: ChurnInputs, store: TableStore) -> dict[str, DataFrame]:
     """Build every model in order: staging and enriched models as views; the
     dimensions, incremental fact, map and metrics as stored tables; then the
-    not-null tests, stored as a report."""
+    not-null tests, stored as a report. The dimensions and the fact are
+    distinct sets, so they are built from de-duplicated staging rows rather
+    than by re-reading the enriched view."""
     views = {"stg_customer": m.stg_customer(), "stg_address": m.stg_address(),
              "stg_demographic": m.stg_demographic(), "stg_termination": m.stg_termination(),
              "stg_autoinsurance_churn": m.stg_autoinsurance_churn(),
              "int_customer_enriched": m.customer_enriched()}
     for name, df in views.items():
         df.createOrReplaceTempView(name)
-    # the enriched view feeds both dimensions, the fact and a test: keep it
-    # for this run (lost blocks are recomputed from the view's lineage)
-    enriched = m.customer_enriched().persist()
-    try:
-        dim_c = store.replace("dim_customer", build_dim_customer(enriched))
-        dim_a = store.replace("dim_address", build_dim_address(enriched))
-        fact = update_fact_churn(store, m)
-        store.replace("churn_map", build_churn_map(fact, dim_a))
-        metrics = store.replace("churn_metrics", build_churn_metrics(fact))
-        report = store.replace("test_results", not_null_tests(m, fact, dim_c, dim_a))
-    finally:
-        enriched.unpersist()
+    dim_c = store.replace("dim_customer", m.dim_customer())
+    dim_a = store.replace("dim_address", m.dim_address())
+    fact = update_fact_churn(store, m)
+    store.replace("churn_map", build_churn_map(fact, dim_a))
+    metrics = store.replace("churn_metrics", build_churn_metrics(fact))
+    report = store.replace("test_results", not_null_tests(m, fact, dim_c, dim_a))
     return {"churn_metrics": metrics, "test_results": report, "fact_churn": fact}
 
 

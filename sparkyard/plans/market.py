@@ -156,14 +156,11 @@ def price_history(spark: SparkSession, data_dir: str, symbols: Sequence[str] | N
 
 
 def latest_n(spark: SparkSession, data_dir: str, n: int = 90) -> DataFrame:
-    """Newest ``n`` distinct bars of every symbol. ``dense_rank`` lets copies
-    tie (Spark plans it as a per-partition group limit); copies are then
-    dropped in the same window pass."""
+    """Newest ``n`` distinct bars of every symbol: copies combine map-side,
+    then ``row_number`` per symbol is planned as a per-partition group limit."""
     w = Window.partitionBy("symbol").orderBy(F.col("date").desc())
-    ranked = _bars(spark, data_dir).withColumn("_r", F.dense_rank().over(w)).where(F.col("_r") <= n)
-    prev = F.lag("date").over(w)
-    return (ranked.withColumn("_p", prev).where(F.col("_p").isNull() | (F.col("_p") != F.col("date")))
-            .select(*PRICE_COLUMNS))
+    bars = series_bars(_bars(spark, data_dir), require_close=False)
+    return bars.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).select(*PRICE_COLUMNS)
 
 
 def load_prices(current: DataFrame, price_bars: DataFrame, symbols: Sequence[str] | None = None,

@@ -62,15 +62,27 @@ def test_metrics_sum_to_fact_rows(spark):
 
 
 def test_fact_key_conflict_fails(spark):
-    from sparkyard.sinks.maintenance import DuplicateKeyError
     term = spark.createDataFrame([(1, None)], "individual_id long, churn_date date")
-    enriched = spark.createDataFrame(
-        [(1, "a", "s", "c", 30.0, 10, 100.0), (1, "b", "s", "c", 30.0, 10, 100.0)],
-        "individual_id long, city string, state string, county string, age_in_years double, "
-        "days_tenure long, annual_premium double")
+    customers = spark.createDataFrame(
+        [(1, 10, 100.0, 10, 30.0), (1, 11, 100.0, 10, 30.0)],
+        "individual_id long, address_id long, annual_premium double, days_tenure long, age_in_years double")
+    addresses = spark.createDataFrame([(10, "a", "s", "c"), (11, "b", "s", "c")],
+                                      "address_id long, city string, state string, county string")
     flag = spark.createDataFrame([(1, 1.0)], "individual_id long, churn_flag double")
     with pytest.raises(DuplicateKeyError):
-        churn.build_fact_churn(term, enriched, flag)
+        churn.build_fact_churn(term, customers, addresses, flag)
+
+
+def test_copies_do_not_change_distinct_models(spark):
+    d = data_dir("sf0.01")
+    m = churn.ChurnInputs(spark, d)
+    doubled = churn.ChurnInputs(spark, d)
+    doubled.policyholders = m.policyholders.unionByName(m.policyholders)
+    doubled.addresses = m.addresses.unionByName(m.addresses)
+    for name in ("dim_customer", "dim_address", "fact_churn"):
+        a = sorted(map(repr, getattr(m, name)().collect()))
+        b = sorted(map(repr, getattr(doubled, name)().collect()))
+        assert a == b, name
 
 
 def test_incremental_rerun_changes_nothing_and_lookback_merges(spark):

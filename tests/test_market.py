@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,9 +93,11 @@ def test_weekday_steps(spark):
 
 
 def test_one_exchange_for_all_windows(spark):
+    # one exchange drops copies (combined map-side), one serves every window
     df = market.build_indicators(spark.read.parquet(data_dir("sf0.01") + "/price_bars.parquet"))
     text = df._jdf.queryExecution().executedPlan().toString()
-    assert text.count("Exchange hashpartitioning") <= 1, text
+    assert text.count("Exchange hashpartitioning") == 2, text
+    assert len(re.findall(r"Exchange hashpartitioning\(symbol#\d+, \d+\)", text)) == 1, text
 
 
 def test_quote_quarantine(spark):
