@@ -80,19 +80,23 @@ def latest_bar_state(bars: DataFrame) -> DataFrame:
 
 
 def start_quote_stream(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
-                       available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
-    """Keep the latest bar per (symbol, date) across batches and restarts:
-    each batch's bars are merged with the stored state (latest fetch, then
-    greater close wins), so arrival order does not matter and a replayed
-    batch changes nothing. Payloads without bars are quarantined."""
+                       available_now: bool = True, max_files: int | None = None,
+                       compact_every: int = 20) -> StreamingQuery:
+    """Keep the latest bar per (symbol, date) across batches and restarts.
+
+    Each batch appends its own winners to the state log under its batch tag
+    (a replayed batch adds nothing); every ``compact_every`` batches the log
+    is replaced by one winner per key. Winners compose (latest fetch, then
+    greater close), so arrival order does not matter. Payloads without bars
+    are quarantined."""
 
     def batch(payloads: DataFrame, batch_id: int) -> None:
+        tag = f"batch-{batch_id}"
         rows = payloads.distinct()
-        store.append("quote_quarantine", quotes.quarantined_payloads(rows), tag=f"batch-{batch_id}")
-        new = quotes.quote_bars(rows, fill_missing=0)
-        state = store.read(BAR_STATE)
-        merged = new if state is None else state.unionByName(new)
-        store.replace(BAR_STATE, latest_bar_state(merged))
+        store.append("quote_quarantine", quotes.quarantined_payloads(rows), tag=tag)
+        store.append(BAR_STATE, latest_bar_state(quotes.quote_bars(rows, fill_missing=0)), tag=tag)
+        if (batch_id + 1) % compact_every == 0:
+            store.replace(BAR_STATE, latest_bar_state(store.read(BAR_STATE)))
 
     writer = _source(spark, landing, PAYLOAD_SCHEMA, max_files).writeStream.foreachBatch(batch) \
         .option("checkpointLocation", checkpoint)
@@ -101,7 +105,8 @@ def start_quote_stream(spark: SparkSession, landing: str, store: TableStore, che
 
 
 def quote_bars_from_state(store: TableStore) -> DataFrame:
-    return store.read(BAR_STATE).select(*quotes.BAR_COLUMNS)
+    """One bar per (symbol, date): the winner over the state log."""
+    return latest_bar_state(store.read(BAR_STATE)).select(*quotes.BAR_COLUMNS)
 
 
 # ---------------------------------------------------------------- sessions
