@@ -98,3 +98,21 @@ def test_many_queries_match_single_query_search(spark):
         want = [(r.id, round(r.score, 9)) for r in one.orderBy("rank").collect()]
         got = [(r.neighbor_id, round(r.score, 9)) for r in sorted(many, key=lambda r: r.rank) if r.id == qid]
         assert got == want
+
+
+def test_copies_tie_to_the_smaller_id(spark):
+    import numpy as np
+
+    from sparkyard.operators import vectors as vec
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=384)
+    base /= np.linalg.norm(base)
+    other = rng.normal(size=384)
+    other /= np.linalg.norm(other)
+    rows = [("b", base.tolist()), ("a", base.tolist()), ("c", base.tolist()), ("z", other.tolist())]
+    coll = spark.createDataFrame(rows, "id string, values array<float>")
+    pairs = {(r.id, r.rank): r.neighbor_id for r in vec.all_pairs_top_k(coll, 3).collect()}
+    assert [pairs[("b", i)] for i in (1, 2)] == ["a", "c"]
+    assert [pairs[("a", i)] for i in (1, 2)] == ["b", "c"]
+    top = vec.top_k_for_vector(coll, F.array(*[F.lit(float(x)) for x in base]), 3).collect()
+    assert [r.id for r in sorted(top, key=lambda r: r.rank)] == ["a", "b", "c"]
