@@ -173,3 +173,40 @@ WHERE t <> '' AND ok AND len(v) = 2 AND (v[1] IS NULL OR length(v[1]) <= 32)
        OR (regexp_matches(v[2], '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(\\.[0-9]{{1,6}})?$')
            AND TRY_CAST(v[2] AS TIMESTAMP) IS NOT NULL))
 """
+
+
+def _typed_ok_sql(i: int, field: Field) -> str:
+    """DuckDB test that field ``i`` (1-based) of ``v`` is acceptable."""
+    v = f"v[{i}]"
+    empty = f"({v} IS NULL OR {v} = '')"
+    if field.kind == "int":
+        ok = f"(regexp_matches({v}, '^[+-]?[0-9]+$') AND TRY_CAST({v} AS BIGINT) IS NOT NULL)"
+    elif field.kind == "decimal":
+        ok = f"regexp_matches({v}, '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)$')"
+    else:
+        ok = "true"
+    cond = f"({empty} OR {ok})" if not field.required else f"(NOT {empty} AND {ok})"
+    if field.max_length is not None:
+        cond += f" AND ({v} IS NULL OR length({v}) <= {field.max_length})"
+    return cond
+
+
+def _good_records_sql(feed: str, fields: list[Field]) -> str:
+    checks = " AND ".join(_typed_ok_sql(i + 1, f) for i, f in enumerate(fields))
+    return (f"SELECT *, t <> '' AND ok AND len(v) = {len(fields)} AND {checks} AS good "
+            f"FROM {_fields_sql(feed)} r")
+
+
+TURNING_MOVEMENT_LOAD_SQL = f"""
+SELECT CAST(v[3] AS BIGINT) AS objectid, CAST(v[4] AS BIGINT) AS facilityid, CAST(v[5] AS BIGINT) AS intid,
+       v[6] AS intname, CAST(v[7] AS BIGINT) AS nodeno, CAST(NULLIF(v[8], '') AS DOUBLE) AS tm_lon,
+       CAST(NULLIF(v[9], '') AS DOUBLE) AS tm_lat
+FROM ({_good_records_sql('turning_movement', TURNING_MOVEMENT_FIELDS)}) g WHERE good
+"""
+
+SESSION_RAW_LOAD_SQL = f"""
+WITH g AS ({_good_records_sql('user_session_channel', USER_SESSION_CHANNEL_FIELDS)}),
+bad AS (SELECT DISTINCT file_path FROM g WHERE NOT good)
+SELECT CAST(v[1] AS BIGINT) AS userId, v[2] AS sessionId, v[3] AS channel
+FROM g WHERE file_path NOT IN (SELECT file_path FROM bad)
+"""

@@ -12,6 +12,8 @@ CASES = [
     (landing.line_count, landing.LINE_COUNT_SQL),
     (landing.churn_files_load, landing.CHURN_FILES_LOAD_SQL),
     (landing.session_times_tolerant_load, landing.SESSION_TIMES_TOLERANT_LOAD_SQL),
+    (landing.turning_movement_load, landing.TURNING_MOVEMENT_LOAD_SQL),
+    (landing.session_raw_load, landing.SESSION_RAW_LOAD_SQL),
 ]
 
 
