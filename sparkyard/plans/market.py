@@ -227,9 +227,13 @@ def quote_bars_merge(spark: SparkSession, data_dir: str, store: TableStore | Non
 
 
 # ---------------------------------------------------------------- forecasts
-def forecast_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    params, _ = fc.fit_drift(series_bars(_bars(spark, data_dir)))
-    return params
+def forecast_fit(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Drift parameters of every series long enough to fit; series that are
+    too short are stored as a report with their number of closes."""
+    store = store or TableStore.fresh(spark, "market")
+    params, skipped = fc.fit_drift(series_bars(_bars(spark, data_dir)))
+    store.replace("forecast_skipped", skipped)
+    return store.replace("forecast_params", params)
 
 
 def forecast_predict(spark: SparkSession, data_dir: str, horizon: int = 7, z: float = fc.Z95,
