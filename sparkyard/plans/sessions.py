@@ -46,9 +46,16 @@ def build_channel_mix(summary: DataFrame) -> DataFrame:
                  F.count_distinct("userId").alias("users")))
 
 
+def distinct_times(times: DataFrame) -> DataFrame:
+    """Distinct start-time rows. Rows equal in sessionId are copies, so this
+    de-duplicates on sessionId alone: the result stays partitioned on the join
+    key and copies combine map-side."""
+    return times.dropDuplicates(["sessionId"])
+
+
 def session_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     channels, times = _inputs(spark, data_dir)
-    return build_channel_mix(build_session_summary(channels.distinct(), times.distinct()))
+    return build_channel_mix(build_session_summary(channels.distinct(), distinct_times(times)))
 
 
 def top_group(spark: SparkSession, data_dir: str) -> DataFrame:
