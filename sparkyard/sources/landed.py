@@ -51,9 +51,10 @@ _PATTERNS = {"int": _INT_RE, "decimal": _DECIMAL_RE, "date": _DATE_RE, "timestam
 
 
 def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
-    """Files below ``path`` as ``file_path, line_no, line``. Each file is read
-    whole by one task (a delivery is a bounded unit) and split into lines."""
-    files = spark.read.option("wholetext", "true").text(path).select(
+    """Files below ``path`` (any depth) as ``file_path, line_no, line``. Each
+    file is read whole by one task (a delivery is a bounded unit) and split at
+    ``\n``; a carriage return stays on its line, as in a line table."""
+    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"), "value")
     lines = files.select("file_path", F.posexplode(F.split("value", "\n")).alias("_pos", "line"))
     # a final newline does not start another line

@@ -88,3 +88,19 @@ def test_turning_movement_shape(spark):
     out = landing.turning_movement_load(spark, data_dir("sf0.01"))
     assert out.columns == ["objectid", "facilityid", "intid", "intname", "nodeno", "tm_lon", "tm_lat"]
     assert out.count() > 0
+
+
+def test_read_landed_files_keeps_lines(spark, tmp_path):
+    from sparkyard.sources.landed import read_landed_files
+    folder = tmp_path / "landing" / "termination" / "2024-07-01"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_bytes(b"INDIVIDUAL_ID,ACCT_SUSPD_DATE\r\n1,2024-01-02\r\n\r\n\"2\",\r\n")
+    (folder / "b.csv").write_bytes(b"INDIVIDUAL_ID,ACCT_SUSPD_DATE\n3,2024-01-03")
+    lines = read_landed_files(spark, str(tmp_path / "landing"))
+    got = sorted((r.file_path.rsplit("/", 1)[-1], r.line_no, r.line) for r in lines.collect())
+    assert got == [("a.csv", 1, "INDIVIDUAL_ID,ACCT_SUSPD_DATE\r"), ("a.csv", 2, "1,2024-01-02\r"),
+                   ("a.csv", 3, "\r"), ("a.csv", 4, '"2",\r'),
+                   ("b.csv", 1, "INDIVIDUAL_ID,ACCT_SUSPD_DATE"), ("b.csv", 2, "3,2024-01-03")]
+    good, rejects = good_and_rejects(parse_records(lines, landing.TERMINATION_FIELDS), landing.TERMINATION_FIELDS)
+    assert sorted(tuple(r) for r in good.collect()) == [(1, dt.date(2024, 1, 2)), (2, None), (3, dt.date(2024, 1, 3))]
+    assert [r.reason for r in rejects.collect()] == ["blank line"]
