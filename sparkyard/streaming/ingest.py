@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkyard.plans.landing import TERMINATION_FIELDS
+from sparkyard.session import checkpointed
 from sparkyard.sinks.store import TableStore
 from sparkyard.sources import quotes
 from sparkyard.sources.landed import feed_lines, good_and_rejects, parse_records
@@ -141,17 +142,25 @@ def start_channel_day_stream(spark: SparkSession, landing: str, channels: DataFr
         tag = f"batch-{batch_id}"
         triples = (times.where(F.col("ts").isNotNull()).join(chan, "sessionId", "inner")
                    .select(F.to_date("ts").alias("day"), "channel", "sessionId").distinct())
+        lo, hi = triples.agg(F.min("day"), F.max("day")).first()
+        if lo is None:
+            return
+        in_range = F.col("day").between(lo, hi)
+        # groups this batch touches, new sessions or not: a replayed batch
+        # still reports them
+        touched = triples.select("day", "channel").distinct()
         seen = store.read(SESSION_SET)
         if seen is not None:
-            lo, hi = triples.agg(F.min("day"), F.max("day")).first()
             # the set is stored sorted by day, so this range skips most row groups
-            seen = seen.where(F.col("day").between(lo, hi))
+            seen = seen.where(in_range)
             cond = [triples["day"] == seen["day"], triples["channel"].eqNullSafe(seen["channel"]),
                     triples["sessionId"] == seen["sessionId"]]
             triples = triples.join(seen, cond, "left_anti")
-        store.append(SESSION_SET, triples.sortWithinPartitions("day"), tag=tag)
-        touched = triples.select("day", "channel").distinct()
-        updates = channel_day_counts(store).alias("c").join(
+        new = checkpointed(triples)
+        store.append(SESSION_SET, new.sortWithinPartitions("day"), tag=tag)
+        counts = (store.read(SESSION_SET).where(in_range).groupBy("day", "channel")
+                  .agg(F.count(F.lit(1)).alias("sessions")))
+        updates = counts.alias("c").join(
             touched.alias("t"), (F.col("c.day") == F.col("t.day")) & F.col("c.channel").eqNullSafe(F.col("t.channel")),
             "left_semi").withColumn("batch_id", F.lit(batch_id))
         store.append("channel_day_updates", updates, tag=tag)
