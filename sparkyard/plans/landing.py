@@ -150,7 +150,7 @@ def _fields_sql(feed: str) -> str:
     return f"""
 (SELECT file_path, line_no, line, {text} AS t,
         regexp_matches({text}, '^(?:"(?:[^"]|"")*"|[^,"]*)(?:,(?:"(?:[^"]|"")*"|[^,"]*))*$') AS ok,
-        list_transform(regexp_extract_all({text}, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1),
+        list_transform(regexp_extract_all(',' || {text}, ',("(?:[^"]|"")*"|[^,"]*)', 1),
           lambda f: CASE WHEN starts_with(f, '"') THEN replace(f[2:-2], '""', '"') WHEN f = '' THEN NULL ELSE f END) AS v
  FROM landed_csv WHERE line_no > 1 AND contains(file_path, '/{feed}/'))
 """

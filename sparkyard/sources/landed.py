@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 # One CSV field: a double-quoted run (with "" escapes) or unquoted text without commas or quotes.
 _FIELD = '"(?:[^"]|"")*"|[^,"]*'
 _LINE_RE = f"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
-_FIELDS_RE = f"(?:^|,)({_FIELD})"
+# Every field follows a comma once the text is prefixed with one, so no match is empty.
+_FIELDS_RE = f",({_FIELD})"
 
 # Accepted text forms of typed values.
 _INT_RE = r"^[+-]?[0-9]+$"
@@ -73,7 +74,7 @@ def split_records(lines: DataFrame) -> DataFrame:
     """Records (every line but the header) with ``_text`` (trailing carriage
     return removed), ``_ok_quotes``, ``_raw`` fields and unquoted ``_vals``."""
     text = F.regexp_replace("line", "\r$", "")
-    raw = F.regexp_extract_all(F.col("_text"), F.lit(_FIELDS_RE), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), F.col("_text")), F.lit(_FIELDS_RE), 1)
     return (lines.where(F.col("line_no") > 1)
             .withColumn("_text", text)
             .withColumn("_ok_quotes", F.col("_text").rlike(_LINE_RE))

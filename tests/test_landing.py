@@ -104,3 +104,12 @@ def test_read_landed_files_keeps_lines(spark, tmp_path):
     good, rejects = good_and_rejects(parse_records(lines, landing.TERMINATION_FIELDS), landing.TERMINATION_FIELDS)
     assert sorted(tuple(r) for r in good.collect()) == [(1, dt.date(2024, 1, 2)), (2, None), (3, dt.date(2024, 1, 3))]
     assert [r.reason for r in rejects.collect()] == ["blank line"]
+
+
+def test_leading_empty_field(spark):
+    path = "landing/t/1/a.csv"
+    lines = _lines(spark, [(path, 1, "a,b"), (path, 2, ',"x, y"'), (path, 3, ",z"), (path, 4, ",")])
+    good, rejects = good_and_rejects(parse_records(lines, [Field("a"), Field("b")]), [Field("a"), Field("b")])
+    assert sorted(map(repr, (tuple(r) for r in good.collect()))) == sorted(map(repr, [
+        (None, "x, y"), (None, "z"), (None, None)]))
+    assert rejects.count() == 0

@@ -27,7 +27,7 @@ def _fields(line: str):
     text = line[:-1] if line.endswith("\r") else line
     if text == "" or not _QUOTING.match(text):
         return None, text
-    raw = re.findall(r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)', text)
+    raw = re.findall(r',("(?:[^"]|"")*"|[^,"]*)', "," + text)
     values = [csv.reader([f]).__next__()[0] if f.startswith('"') else (f or None) for f in raw]
     quoted = [f.startswith('"') for f in raw]
     return list(zip(values, quoted)), text
@@ -86,3 +86,34 @@ def test_turning_movement_matches_python(spark):
     assert sorted(map(repr, (tuple(r) for r in got))) == sorted(map(repr, expected))
     assert len(got) > 0
 
+
+
+def test_random_records_round_trip_through_the_splitter(spark):
+    import io
+    import random
+
+    from sparkyard.sources.landed import split_records
+    rng = random.Random(11)
+    alphabet = ['a', 'b', ' ', ',', '"', 'é', '東', '1', '-', ';']
+    records = []
+    for _ in range(500):
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6)))
+                  for _ in range(rng.randint(1, 5))]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        records.append((fields, buf.getvalue()))
+    rows = [("landing/x/1/a.csv", 1, "header")] + [
+        ("landing/x/1/a.csv", i + 2, line) for i, (_, line) in enumerate(records)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no long, line string")
+    got = {r.line_no: (r._ok_quotes, r._vals) for r in split_records(lines).collect()}
+    for i, (fields, line) in enumerate(records):
+        ok, values = got[i + 2]
+        assert ok, line
+        # empty unquoted fields come back as NULL; the writer quotes nothing else that is empty
+        expected = [None if (f == "" and not line_has_quoted_empty(line, j)) else f for j, f in enumerate(fields)]
+        assert list(values) == expected, (line, values, fields)
+
+
+def line_has_quoted_empty(line: str, index: int) -> bool:
+    raw = re.findall(r',("(?:[^"]|"")*"|[^,"]*)', "," + line)
+    return raw[index] == '""'
