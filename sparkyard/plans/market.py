@@ -141,13 +141,13 @@ def stock_indicators_refresh(spark: SparkSession, data_dir: str, store: TableSto
 def build_price_history(price_bars: DataFrame, symbols: Sequence[str] | None = None,
                         days: int = 180, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Distinct bars of the listed symbols with ``as_of - days <= date < as_of``.
-    Both predicates reach the Parquet scan."""
+    Both predicates reach the Parquet scan; copies combine map-side."""
     as_of = _as_date(as_of)
     rows = price_bars.where((F.col("date") >= F.lit(as_of - dt.timedelta(days=days)))
                             & (F.col("date") < F.lit(as_of)))
     if symbols is not None:
         rows = rows.where(F.col("symbol").isin(list(symbols)))
-    return rows.distinct()
+    return series_bars(rows, require_close=False)
 
 
 def price_history(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None,
