@@ -116,3 +116,21 @@ def test_copies_tie_to_the_smaller_id(spark):
     assert [pairs[("a", i)] for i in (1, 2)] == ["b", "c"]
     top = vec.top_k_for_vector(coll, F.array(*[F.lit(float(x)) for x in base]), 3).collect()
     assert [r.id for r in sorted(top, key=lambda r: r.rank)] == ["a", "b", "c"]
+
+
+def test_custom_encoder_runs_in_batches(spark):
+    import numpy as np
+    import pytest as _pytest
+
+    from sparkyard.operators.encoder import embed
+
+    def encoder(texts):
+        out = np.zeros((len(texts), 8), dtype=np.float32)
+        out[:, 0] = [len(t) for t in texts]
+        return out
+
+    df = spark.createDataFrame([(i, "x" * i) for i in range(250)], "i long, t string").coalesce(1)
+    rows = embed(df, "t", "v", dim=8, encoder=encoder, batch_size=100).collect()
+    assert len(rows) == 250 and all(r.v[0] == r.i and len(r.v) == 8 for r in rows)
+    with _pytest.raises(Exception, match="expected"):
+        embed(df, "t", "v", dim=4, encoder=encoder).collect()
