@@ -24,6 +24,7 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from sparkyard.llm.words import byte_runs, span_hashes, word_spans
 from sparkyard.session import fresh_folder
 from sparkyard.sources.tables import read_table
 
@@ -63,53 +65,90 @@ def unframe(record: bytes) -> bytes:
     return payload
 
 
+def _encode_texts(tokenizer: Tokenizer, texts: list[str]) -> list[list[int]]:
+    return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers each word's ids.
 
     Right for vocabularies that drop white space: no token then reaches over
-    it, and a text's ids are those of its words in a row.
+    it, and a text's ids are those of its words in a row. Words are told apart
+    by 64-bit hashes.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
+        self.added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.number: dict[int, int] = {}
+        self.pieces: dict[str, list[int]] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def learn(self, words: list[bytes]) -> None:
-        new = list(set(words).difference(self.number))
-        if not new:
-            return
-        found = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)]
-        self.number.update(zip(new, range(len(self.number), len(self.number) + len(new)), strict=True))
-        ends = self.starts[-1] + np.cumsum([len(x) for x in found])
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], np.uint32)])
-        self.starts = np.concatenate([self.starts, ends])
-
-    def encode(self, texts: list[bytes]) -> list[np.ndarray]:
+    def ids_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
+        joined = " ".join(words)
+        if self.tokenizer.pre_tokenizer and not any(t in joined for t in self.added):
+            if self.tokenizer.normalizer:
+                joined = self.tokenizer.normalizer.normalize_str(joined)
+            starts = np.append(0, np.flatnonzero(np.frombuffer(joined.encode("utf-32-le"), np.uint32) == 32) + 1)
+            if len(starts) == len(words):
+                return self._ids_of_pieces(joined, starts)
+        if len(words) > 1:  # an added token or a rare space: look for it in ever shorter lists
+            half = len(words) // 2
+            left, right = self.ids_of(words[:half]), self.ids_of(words[half:])
+            return np.concatenate([left[0], right[0]]), np.concatenate([left[1], right[1]])
+        ids = _encode_texts(self.tokenizer, words)[0]
+        return np.array(ids, np.uint32), np.array([len(ids)])
+
+    def _ids_of_pieces(self, joined: str, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As above for a normalised text with one word at each of ``starts``: the
+        vocabulary sees every distinct piece of a word once."""
+        cut = self.tokenizer.pre_tokenizer.pre_tokenize_str(joined)
+        known, tokenize = self.pieces, self.tokenizer.model.tokenize
+        for piece in {piece for piece, _ in cut}.difference(known):
+            known[piece] = [t.id for t in tokenize(piece)]
+        found = [known[piece] for piece, _ in cut]
+        owners = np.searchsorted(starts, np.fromiter((span[0] for _, span in cut), np.int64, len(cut)), "right") - 1
+        sizes = np.bincount(owners, np.fromiter(map(len, found), np.int64, len(found)), len(starts))
+        return np.fromiter(chain.from_iterable(found), np.uint32), sizes.astype(np.int64)
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
         if len(self.number) > REMEMBERED_WORDS:
             self.forget()
-        words = [t.split() for t in texts]
-        flat = [w for own in words for w in own]
-        self.learn(flat)
-        at = np.fromiter(map(self.number.__getitem__, flat), np.int64, len(flat))
+        starts, ends, firsts = word_spans(data, offsets)
+        hashes, example, own = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+        hashes = hashes.tolist()
+        new = [i for i, h in enumerate(hashes) if h not in self.number]
+        if new:
+            at = example[new]
+            text = data.tobytes()
+            ids, sizes = self.ids_of([text[i:j].decode() for i, j in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
+            self.number.update(zip([hashes[i] for i in new], range(len(self.number), len(self.number) + len(new)), strict=True))
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate([self.ids, ids])
+        at = np.fromiter((self.number[h] for h in hashes), np.int64, len(hashes))[own]
         first, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.arange(ends[-1]) + np.repeat(first - ends[:-1], sizes)]
-        cuts = ends[np.cumsum([0, *map(len, words)])]
+        bounds = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], sizes)]
+        cuts = bounds[firsts]
         return [ids[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str, by_word: bool) -> tuple[Callable[[list[bytes]], list[np.ndarray]], int]:
+def _encoder(tokenizer_json: str, by_word: bool) -> tuple[Callable[[np.ndarray, np.ndarray], list[np.ndarray]], int]:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     size = tokenizer.get_vocab_size()
     if by_word:
         return WordEncoder(tokenizer).encode, size
-    return lambda texts: [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch(
-        [t.decode() for t in texts], add_special_tokens=False)], size
+
+    def encode(data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        texts = [data[i:j].tobytes().decode() for i, j in zip(offsets[:-1], offsets[1:], strict=True)]
+        return [np.array(ids, np.uint32) for ids in _encode_texts(tokenizer, texts)]
+
+    return encode, size
 
 
 def _at(path: str) -> tuple[fs.FileSystem, str]:
@@ -117,18 +156,6 @@ def _at(path: str) -> tuple[fs.FileSystem, str]:
                                   and not path.startswith("file://") else path)
 
 
-def _slices(texts: list[bytes], most: int = 1 << 21) -> Iterator[list[bytes]]:
-    part, size = [], 0
-    for text in texts:
-        part.append(text)
-        size += len(text)
-        if size >= most:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
 def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, end_id: int,
                       by_word: bool = False) -> DataFrame:
     """Tokenise ``text`` of every row, append ``end_id`` and write the records
@@ -150,10 +177,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
         position = before = 0
         with store.open_output_stream(place) as out:
             for batch in batches:
-                texts = [t.as_buffer().to_pybytes() if t.is_valid else b"" for t in batch.column("text").cast(pa.large_binary())]
                 positions, sizes = [], []
-                for part in _slices(texts):
-                    for ids in encode(part):
+                for _, data, offsets in byte_runs(batch.column("text")):
+                    for ids in encode(data, offsets):
                         record = frame(np.append(ids, end_id).astype(kind).tobytes())
                         out.write(record)
                         positions.append(position)

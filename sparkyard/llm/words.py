@@ -61,6 +61,12 @@ def prefix_hashes(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, the same wherever the span lies."""
+    sums = prefix_hashes(data)
+    return mix((sums[ends] - sums[starts]) * powers(len(data) + 1, inverse=True)[starts])
+
+
 def byte_runs(column: pa.Array | pa.ChunkedArray, run_bytes: int = RUN_BYTES
               ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column (null: empty) into runs of whole texts.
@@ -102,8 +108,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, and for each text the number of words before it."""
     starts, ends, firsts = word_spans(data, offsets)
-    sums = prefix_hashes(_LOWER[data])
-    return mix((sums[ends] - sums[starts]) * powers(len(data) + 1, inverse=True)[starts]), firsts
+    return span_hashes(_LOWER[data], starts, ends), firsts
 
 
 def shingle_hashes(words: np.ndarray, firsts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
