@@ -11,10 +11,12 @@ and each linked group keeps its smallest ``doc_id``.
 2. In each shared band the strongest sketch similarities that span its members
    are confirmed on the full sets; their links form components.
 3. Bands that still touch several components are compared again, every pair
-   across components, so that no link between components is missed.
+   across components, so that no link between components is missed. Sketches
+   of many more samples, made for these few sets alone, leave only pairs very
+   close to 75% to the full sets.
 
 A pair at exactly 75% escapes all bands with probability below 1e-5; the
-sketch threshold lies 4.5 standard deviations below 75%.
+sketch thresholds lie 4.5 standard deviations below 75%.
 """
 
 from __future__ import annotations
@@ -35,23 +37,22 @@ from sparkyard.sources.tables import read_table
 WIDTH = 5
 PERCENT = 75
 BANDS, ROWS = 43, 5
-SKETCH_WORDS = 16
-LEAST_ESTIMATE = 0.61
+SKETCH_WORDS, LEAST_ESTIMATE = 16, 0.61
+FINE_SAMPLES, FINE_WORDS, LEAST_FINE = 2048, 160, 0.705
 # Members of one band that are compared within one block.
 BLOCK = 512
 
 _SAMPLES = BANDS * ROWS
-_FACTOR = mix(np.arange(1, _SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-_SHIFT = mix(np.arange(1001, _SAMPLES + 1001, dtype=np.uint64)).astype(np.uint32)
-_SKETCH_BITS = 64 * SKETCH_WORDS
+_FACTOR = mix(np.arange(1, FINE_SAMPLES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+_SHIFT = mix(np.arange(FINE_SAMPLES + 1, 2 * FINE_SAMPLES + 1, dtype=np.uint64)).astype(np.uint32)
 
 
-def _samples(sets: list[np.ndarray]) -> np.ndarray:
-    """MinHash samples of non-empty sets, one row per set."""
+def _samples(sets: list[np.ndarray], n: int = _SAMPLES) -> np.ndarray:
+    """``n`` MinHash samples of non-empty sets, one row per set."""
     firsts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]]).astype(np.int64)
     values = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(sets), _SAMPLES), np.uint32)
-    for k in range(_SAMPLES):
+    out = np.empty((len(sets), n), np.uint32)
+    for k in range(n):
         out[:, k] = np.minimum.reduceat(values * _FACTOR[k] + _SHIFT[k], firsts)
     return out
 
@@ -63,19 +64,20 @@ def _bands(samples: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Fold each row's samples into a parity bitmap of ``SKETCH_WORDS`` words."""
-    own = np.arange(_SAMPLES, dtype=np.uint64) << np.uint64(32)
-    bits = mix(samples.astype(np.uint64) | own) % np.uint64(_SKETCH_BITS)
-    one, word = np.uint64(1) << (bits & np.uint64(63)), bits >> np.uint64(6)
-    return np.stack([np.bitwise_xor.reduce(np.where(word == w, one, 0), axis=1)
-                     for w in range(SKETCH_WORDS)], axis=1).view(np.int64)
+def odd_sketch(samples: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+    """Fold each row's samples into a parity bitmap of that many 64-bit words."""
+    own = np.arange(samples.shape[1], dtype=np.uint64) << np.uint64(32)
+    bits = mix(samples.astype(np.uint64) | own) % np.uint64(64 * words)
+    out = np.zeros((len(samples), words), np.uint64)
+    rows = np.broadcast_to(np.arange(len(samples))[:, None], bits.shape)
+    np.bitwise_xor.at(out, (rows, (bits >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bits & np.uint64(63)))
+    return out.view(np.int64)
 
 
-def estimate(differing: np.ndarray) -> np.ndarray:
+def estimate(differing: np.ndarray, samples: int = _SAMPLES, words: int = SKETCH_WORDS) -> np.ndarray:
     """Jaccard similarity from the number of bits in which two sketches differ."""
-    rate = np.minimum(2 * differing / _SKETCH_BITS, 0.999)
-    return 1 + _SKETCH_BITS * np.log1p(-rate) / (4 * _SAMPLES)
+    rate = np.minimum(2 * differing / (64 * words), 0.999)
+    return 1 + 64 * words * np.log1p(-rate) / (4 * samples)
 
 
 def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,14 +108,16 @@ def _differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _possible(sketch_a, sketch_b, size_a, size_b) -> np.ndarray:
-    """Whether sizes and sketches allow a similarity of 75%."""
+    """Whether sizes and sketches, coarse or fine, allow a similarity of 75%."""
     sized = 100 * np.minimum(size_a, size_b) >= PERCENT * np.maximum(size_a, size_b)
-    return sized & (estimate(_differing(sketch_a, sketch_b)) >= LEAST_ESTIMATE)
+    words = sketch_a.shape[-1]
+    samples, least = (_SAMPLES, LEAST_ESTIMATE) if words == SKETCH_WORDS else (FINE_SAMPLES, LEAST_FINE)
+    return sized & (estimate(_differing(sketch_a, sketch_b), samples, words) >= least)
 
 
 def _sketches(table: pa.Table) -> np.ndarray:
     words = table.column("sketch").combine_chunks().flatten()
-    return words.to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+    return words.to_numpy().view(np.uint64).reshape(table.num_rows, -1)
 
 
 def _strongest_span(sketch: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -177,6 +181,18 @@ def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["node", "shingles"])
 
 
+def _fine_sketches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, 256):
+            part = batch.slice(i, 256)
+            sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in part.column("shingles")]
+            sketch = odd_sketch(_samples(sets, FINE_SAMPLES), FINE_WORDS)
+            bounds = pa.array(np.arange(0, sketch.size + 1, FINE_WORDS, dtype=np.int32))
+            yield pa.RecordBatch.from_arrays(
+                [part.column("node"), pa.array([len(s) for s in sets], pa.int64()),
+                 pa.ListArray.from_arrays(bounds, pa.array(sketch.ravel()))], ["node", "n_shingles", "sketch"])
+
+
 def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         good = np.zeros(batch.num_rows, bool)
@@ -234,20 +250,22 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = stored(_confirmed(tried, sets), "links")
     roots = connected_components(links)
 
-    placed = (sketched.join(roots, "node", "left")
-              .withColumn("root", F.coalesce("root", "node")))
+    placed = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     per_root = placed.groupBy("band", "root").agg(F.count("*").alias("m"))
     mixed = (per_root.groupBy("band").agg(F.count("*").alias("roots"), F.max_by("root", "m").alias("main"))
              .where("roots > 1").select("band", "main"))
-    open_bands = placed.join(mixed, "band").withColumn("blocks", _blocks("n"))
+    open_bands = stored(placed.join(mixed, "band").withColumn("blocks", _blocks("n")), "open-bands")
+    fine = stored(sets.join(open_bands.select("node").distinct(), "node", "left_semi").mapInArrow(
+        _fine_sketches, "node long, n_shingles long, sketch array<long>"), "fine-sketches")
     homes = open_bands.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
     visits = open_bands.where("root <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    cols = ["band", "block", "node", "n_shingles", "root", "sketch", "visits"]
+    cols = ["band", "block", "node", "root", "visits"]
     across = (homes.withColumn("visits", F.lit(False)).select(cols)
-              .unionByName(visits.withColumn("visits", F.lit(True)).select(cols))
+              .unionByName(visits.withColumn("visits", F.lit(True)).select(cols)).join(fine, "node")
               .repartition("band", "block").sortWithinPartitions("band", "block")
               .mapInArrow(_cross_components, "a long, b long").distinct()
               .join(tried, ["a", "b"], "left_anti"))
+    across = stored(across, "pairs")
     links = links.unionByName(_confirmed(across, sets))
     roots = stored(connected_components(links), "roots")
 
