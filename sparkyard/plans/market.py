@@ -200,8 +200,8 @@ def quotes_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_quote_load(payloads: DataFrame) -> DataFrame:
-    """Distinct payloads to one bar per (symbol, date); missing values are 0."""
-    return quotes.latest_bars(quotes.quote_bars(payloads.distinct(), fill_missing=0))
+    """Payloads to one bar per (symbol, date); missing values are 0."""
+    return quotes.latest_bars(quotes.quote_bars(payloads, fill_missing=0))
 
 
 def quote_payload_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
@@ -210,7 +210,7 @@ def quote_payload_load(spark: SparkSession, data_dir: str, store: TableStore | N
     store = store or TableStore.fresh(spark, "market")
     payloads = read_table(spark, data_dir, "quote_payloads")
     bars = store.replace("quote_bars", build_quote_load(payloads))
-    store.replace("quote_quarantine", quotes.quarantined_payloads(payloads.distinct()))
+    store.replace("quote_quarantine", quotes.quarantined_payloads(payloads).distinct())
     current = store.read("price_bars")
     if current is None:
         current = store.replace("price_bars", _bars(spark, data_dir).distinct())

@@ -107,9 +107,15 @@ class TableStore:
     def tags(self, table: str) -> set[str]:
         return {e.tag for e in self._live(table)[0] if e.tag is not None}
 
-    def read(self, table: str) -> DataFrame | None:
-        """Current contents, or ``None`` when the table was never written."""
+    def all_tags(self, table: str) -> set[str]:
+        """Tags of every write, those since replaced included."""
+        return {e.tag for e in self._entries(table) if e.tag is not None}
+
+    def read(self, table: str, tags: set[str] | None = None) -> DataFrame | None:
+        """Current contents, or ``None`` when the table was never written; with
+        ``tags`` only what was written under one of them."""
         live, _ = self._live(table)
+        live = [e for e in live if tags is None or e.tag in tags]
         if not live:
             return None
         schema = T.StructType.fromJson(json.loads(live[-1].schema_json))

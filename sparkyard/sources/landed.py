@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # One CSV field: a double-quoted run (with "" escapes) or unquoted text without commas or quotes.
-_FIELD = '"(?:[^"]|"")*"|[^,"]*'
-_LINE_RE = f"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
+# Possessive quantifiers keep fields of any length off the matcher's stack.
+_FIELD = '"(?:[^"]++|"")*+"|[^,"]*+'
+_LINE_RE = f"^(?:{_FIELD})(?:,(?:{_FIELD}))*+$"
 # Every field follows a comma once the text is prefixed with one, so no match is empty.
 _FIELDS_RE = f",({_FIELD})"
 

@@ -39,7 +39,11 @@ def quote_bars(payloads: DataFrame, fill_missing: float | None = None) -> DataFr
                        F.explode(F.col("_j").getField(SERIES_KEY)).alias("_day", "_bar"))
     values = []
     for name, key, dtype in BAR_FIELDS:
-        v = F.col("_bar").getItem(key).try_cast(dtype)
+        text = F.col("_bar").getItem(key)
+        number = text.try_cast("double")
+        # whole numbers may be written as 1234.0 or 1.2E3; NaN and infinities aren't numbers
+        v = number if dtype == "double" else text.try_cast("decimal(38,6)").try_cast(dtype)
+        v = F.when(F.abs(number) < float("inf"), v)
         if fill_missing is not None:
             v = F.coalesce(v, F.lit(fill_missing).cast(dtype))
         values.append(v.alias(name))

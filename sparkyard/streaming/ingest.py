@@ -3,8 +3,10 @@
 Sources are folders where new Parquet files land (landed CSV lines, quote
 payloads, session start times). Each job keeps its progress in a checkpoint
 folder, so a stopped job resumes where it left off. Outputs go to a
-:class:`TableStore`; every micro-batch commits under the tag of its batch id,
-so a batch replayed after a failure adds nothing twice.
+:class:`TableStore`; every micro-batch commits under a tag made of the query's
+id, which its checkpoint keeps, and the batch id. A batch replayed after a
+failure adds nothing twice, and a query with a new checkpoint adds only what
+earlier ones haven't stored.
 
 Start a job with :func:`run_available` to process everything that has landed
 and stop (a scheduled run), or call the ``start_*`` function with another
@@ -13,6 +15,8 @@ trigger for a continuous job.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +45,20 @@ def _source(spark: SparkSession, path: str, schema: T.StructType, max_files: int
     return reader.parquet(path)
 
 
+def _query_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a query keeps in its checkpoint over all restarts."""
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]
+
+
+def _append_new(store: TableStore, table: str, rows: DataFrame, keys: list[str], query: str, batch_id: int) -> None:
+    """Append a batch's rows, without those whose ``keys`` another query stored."""
+    others = {t for t in store.tags(table) if not t.startswith(f"{query}-")}
+    stored = store.read(table, tags=others) if others else None
+    if stored is not None:
+        rows = rows.join(stored.select(*keys).distinct(), keys, "left_anti").select(*rows.columns)
+    store.append(table, rows, tag=f"{query}-{batch_id}")
+
+
 def run_available(query: StreamingQuery) -> None:
     """Wait for a job started with an available-now trigger to finish."""
     query.awaitTermination()
@@ -60,8 +78,9 @@ def start_termination_stream(spark: SparkSession, landing: str, store: TableStor
         good = parsed.where(F.col("_reason").isNull()).select(
             "file_path", "individual_id", "acct_suspd_date")
         _, rejects = good_and_rejects(parsed, TERMINATION_FIELDS)
-        store.append("termination_rejects", rejects, tag=f"batch-{batch_id}")
-        store.append("termination", good, tag=f"batch-{batch_id}")
+        query = _query_id(spark, checkpoint)
+        _append_new(store, "termination_rejects", rejects, ["file_path"], query, batch_id)
+        _append_new(store, "termination", good, ["file_path"], query, batch_id)
 
     writer = _source(spark, landing, LINE_SCHEMA, max_files).writeStream.foreachBatch(batch) \
         .option("checkpointLocation", checkpoint)
@@ -92,10 +111,10 @@ def start_quote_stream(spark: SparkSession, landing: str, store: TableStore, che
     are quarantined."""
 
     def batch(payloads: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        rows = payloads.distinct()
-        store.append("quote_quarantine", quotes.quarantined_payloads(rows), tag=tag)
-        store.append(BAR_STATE, latest_bar_state(quotes.quote_bars(rows, fill_missing=0)), tag=tag)
+        query = _query_id(spark, checkpoint)
+        _append_new(store, "quote_quarantine", quotes.quarantined_payloads(payloads).distinct(),
+                    ["symbol", "fetched_at", "reason"], query, batch_id)
+        store.append(BAR_STATE, latest_bar_state(quotes.quote_bars(payloads, fill_missing=0)), tag=f"{query}-{batch_id}")
         if (batch_id + 1) % compact_every == 0:
             store.replace(BAR_STATE, latest_bar_state(store.read(BAR_STATE)))
 
@@ -139,7 +158,7 @@ def start_channel_day_stream(spark: SparkSession, landing: str, channels: DataFr
     chan = channels.where(F.col("sessionId").isNotNull()).select("sessionId", "channel")
 
     def batch(times: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
+        tag = f"{_query_id(spark, checkpoint)}-{batch_id}"
         triples = (times.where(F.col("ts").isNotNull()).join(chan, "sessionId", "inner")
                    .select(F.to_date("ts").alias("day"), "channel", "sessionId").distinct())
         lo, hi = triples.agg(F.min("day"), F.max("day")).first()

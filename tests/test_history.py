@@ -3,8 +3,10 @@
 import datetime as dt
 import random
 
+import pytest
+
 from sparkyard.operators.ranking import dense_index
-from sparkyard.sinks.history import record_run
+from sparkyard.sinks.history import read_history, record_run
 from sparkyard.sinks.store import TableStore
 
 
@@ -52,3 +54,29 @@ def test_dense_index_on_skewed_ids(spark):
     df = spark.createDataFrame([(i,) for i in ids], "k long")
     got = dense_index(df, "k", "pos", num_partitions=7).collect()
     assert sorted((r.k, r.pos) for r in got) == [(k, i) for i, k in enumerate(ids)]
+
+
+def test_corrected_rerun_and_failed_run_lose_nothing(spark, monkeypatch):
+    day = dt.datetime(2024, 1, 1)
+    schema = "key string, updated timestamp_ntz"
+    runs = [("abc", 1), ("ab", 2), ("a", 2)]  # the third repeats the second's time without b
+    store = TableStore.fresh(spark, "history-rerun-test")
+
+    def run(keys, at):
+        source = spark.createDataFrame([(k, day) for k in keys], schema)
+        return record_run(store, "h", source, ["key"], "updated", day + dt.timedelta(days=at))
+
+    for keys, at in runs:
+        got = run(keys, at)
+    ends = {"a": None, "b": day + dt.timedelta(days=2), "c": day + dt.timedelta(days=2)}
+    assert sorted((r.key, r.valid_to) for r in got.collect()) == sorted(ends.items())
+
+    def fail(*args, **kwargs):
+        raise OSError("made-up failure between the two writes")
+
+    with monkeypatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(store, "replace", fail)
+        run("", 3)
+    assert sorted((r.key, r.valid_to) for r in read_history(store, "h").collect()) == sorted(ends.items())
+    ends["a"] = day + dt.timedelta(days=3)
+    assert sorted((r.key, r.valid_to) for r in run("", 3).collect()) == sorted(ends.items())

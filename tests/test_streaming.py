@@ -50,3 +50,16 @@ def test_termination_stream_restart_adds_nothing(spark):
     assert [tuple(r) for r in store.read("termination").collect()] == [
         ("landing/termination/1/a.csv", 1, dt.date(2024, 1, 2))]
     assert store.read("termination_rejects").count() == 1
+
+
+def test_new_checkpoint_on_an_old_store(spark):
+    store = TableStore.fresh(spark, "new-checkpoint-test")
+    landing = fresh_folder(spark, "landing")
+    for i in (1, 2):
+        path = f"landing/termination/{i}/a.csv"
+        spark.createDataFrame([(path, 1, "INDIVIDUAL_ID,ACCT_SUSPD_DATE"), (path, 2, f"{i},2024-01-02"), (path, 3, "x,2024-01-02")],
+                              "file_path string, line_no long, line string").write.mode("append").parquet(landing)
+        # each run has a checkpoint of its own and so meets all files again
+        ingest.run_available(ingest.start_termination_stream(spark, landing, store, fresh_folder(spark, "ckpt")))
+    assert sorted(r.individual_id for r in store.read("termination").collect()) == [1, 2]
+    assert store.read("termination_rejects").count() == 2
