@@ -4,10 +4,10 @@ Messages consist of typed parts: text, and image, audio or document parts that
 refer to an attachment. Parts are flattened in order; an attachment leaves a
 placeholder such as ``<image>`` and is recorded with the tokens it expands to.
 
-A turn is written as ``### role: content</turn>`` and a line end. Inside texts
-and roles a backslash precedes every ``\``, ``<`` and ``###`` (in roles also
-``:``), so no text can pass for a control string and every text can be read
-back. The output keeps a conversation as segments, each inside or outside the
+A turn is written as ``### role: content</turn>`` and a line end. Backslashes
+break up what could pass for a control string inside texts and roles:
+``</turn>`` becomes ``<\/turn>`` and ``###`` becomes ``#\#\#``. A backslash itself
+is doubled, so every text can be read back. The output keeps a conversation as segments, each inside or outside the
 loss; joined, they are the formatted text.
 """
 
@@ -21,8 +21,8 @@ END = "</turn>\n"
 PART = "struct<type: string, text: string, ref: string, tokens: int>"
 
 
-def _escape(text: F.Column) -> F.Column:
-    return F.regexp_replace(text, r"\\|<|###", r"\\$0")
+def _escape(text: F.Column, more: str = "") -> F.Column:
+    return F.regexp_replace(text, r"\\|(?<=<)[/a-z]|(?<=#)#" + more, r"\\$0")
 
 
 def unescape(text: F.Column) -> F.Column:
@@ -36,9 +36,13 @@ def text_part(text: str | F.Column) -> F.Column:
 
 
 def _flattened(parts: F.Column) -> F.Column:
-    return F.array_join(F.transform(parts, lambda p: F.when(
-        p["type"].isin(*ATTACHMENTS), F.concat(F.lit("<"), p["type"], F.lit(">"))).otherwise(
-        _escape(F.coalesce(p["text"], F.lit(""))))), "")
+    def flat(part: F.Column, i: F.Column) -> F.Column:
+        text = F.coalesce(part["text"], F.lit(""))
+        # A control string could also form where one text meets the next.
+        text = F.when(i == 0, _escape(text)).otherwise(_escape(text, "|^[/a-z#]"))
+        return F.when(part["type"].isin(*ATTACHMENTS), F.concat(F.lit("<"), part["type"], F.lit(">"))).otherwise(text)
+
+    return F.array_join(F.transform(parts, flat), "")
 
 
 def format_conversations(messages: DataFrame) -> DataFrame:

@@ -78,14 +78,15 @@ def _with_context(kind: str) -> F.Column:
 def _matches(documents: DataFrame) -> DataFrame:
     """One row per match: ``document, kind, start, end, match, left, right``."""
     # Most texts have neither a digit nor an @ and need no closer look.
-    found = documents.where(F.col("text").rlike("[0-9@]")).select("document", "text", *(
+    found = documents.where(F.col("text").rlike("[0-9@]")).select(
+        "document", F.monotonically_increasing_id().alias("row"), "text", *(
         F.when(F.contains("text", F.lit(SIGNS[k])), F.regexp_extract_all("text", F.lit(p), F.lit(0))).alias(k)
         for k, p in PATTERNS.items()))
-    between = found.select("document", *KINDS, *(
+    between = found.select("document", "row", *KINDS, *(
         F.when(F.size(k) > 0, F.split("text", p, -1)).alias(f"{k}_gaps") for k, p in PATTERNS.items()))
     each = F.flatten(F.array(*map(_with_context, KINDS)))
-    rows = between.select("document", F.explode(each).alias("m")).select("document", "m.*")
-    order = Window.partitionBy("document", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+    rows = between.select("document", "row", F.explode(each).alias("m")).select("document", "row", "m.*")
+    order = Window.partitionBy("row", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     length = F.char_length("match")
     return (rows.withColumn("end", F.sum(F.col("gap") + length).over(order)).withColumn("start", F.col("end") - length)
             .where(_valid()).select("document", "kind", "start", "end", "match", "left", "right"))
