@@ -74,7 +74,7 @@ def odd_sketch(samples: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
     return out.view(np.int64)
 
 
-def estimate(differing: np.ndarray, samples: int = _SAMPLES, words: int = SKETCH_WORDS) -> np.ndarray:
+def estimate(differing: np.ndarray, samples: float = _SAMPLES, words: int = SKETCH_WORDS) -> np.ndarray:
     """Jaccard similarity from the number of bits in which two sketches differ."""
     rate = np.minimum(2 * differing / (64 * words), 0.999)
     return 1 + 64 * words * np.log1p(-rate) / (4 * samples)
@@ -166,6 +166,10 @@ def _cross_components(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
             home = i + np.flatnonzero(~visits[i:j])
             for k in i + np.flatnonzero(visits[i:j]):
                 other = home[root[home] != root[k]]
+                other = other[100 * np.minimum(size[other], size[k]) >= PERCENT * np.maximum(size[other], size[k])]
+                # A tenth of a fine sketch holds a tenth of the samples: enough to rule out most pairs.
+                part = _differing(sketch[other, :SKETCH_WORDS], sketch[k, :SKETCH_WORDS])
+                other = other[estimate(part, FINE_SAMPLES * SKETCH_WORDS / FINE_WORDS) >= LEAST_ESTIMATE]
                 other = other[_possible(sketch[other], sketch[k], size[other], size[k])]
                 a.append(node[other])
                 b.append(np.full(len(other), node[k]))
