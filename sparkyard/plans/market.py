@@ -102,8 +102,9 @@ def replace_relational_copy(df: DataFrame, store: TableStore, table: str,
                             jdbc_url: str | None = None, jdbc_properties: dict | None = None) -> None:
     """Replace a relational copy of ``df`` as a whole.
 
-    With a JDBC url the table is overwritten through the database's own
-    transaction; without one the copy is a stored table, replaced all or nothing.
+    With a JDBC url Spark empties the table first and commits per partition, so
+    a failed write doesn't leave the old copy; without one the copy is a stored
+    table, replaced all or nothing.
     """
     if jdbc_url:
         df.write.jdbc(jdbc_url, table, mode="overwrite", properties=jdbc_properties or {})
