@@ -98,9 +98,9 @@ def _sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lists = [pa.ListArray.from_arrays(pa.array(np.arange(0, x.size + 1, x.shape[1], dtype=np.int32)),
                                               pa.array(x.ravel())) for x in (bands, sketch)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(first, len(sets)), pa.array(sizes),
+                [*(batch.column(k).slice(first, len(sets)) for k in ("row", "doc_id")), pa.array(sizes),
                  pa.array(mix(ids[0] ^ mix(ids[1])).view(np.int64)), *lists],
-                ["doc_id", "n_shingles", "node", "bands", "sketch"])
+                ["row", "doc_id", "n_shingles", "node", "bands", "sketch"])
 
 
 def _differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -230,9 +230,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     but never name a component; alone in one, their ``component_id`` is null
     and ``kept`` is true. Repeated rows all come back.
     """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Rows may share a doc_id or have none, so a hash of both columns finds a text again.
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("row", F.xxhash64("doc_id", "text"))
     signed = stored(docs.mapInArrow(
-        _sign, "doc_id long, n_shingles long, node long, bands array<long>, sketch array<long>"), "signatures")
+        _sign, "row long, doc_id long, n_shingles long, node long, bands array<long>, sketch array<long>"), "signatures")
     nodes = signed.where("n_shingles > 0").select("node", "n_shingles", "bands", "sketch").dropDuplicates(["node"])
     nodes = stored(nodes, "nodes")
 
@@ -248,8 +249,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     # Sets of the nodes that share a band: only these can have links.
     wanted = signed.join(members.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"))
-    sets = stored(docs.join(wanted, "doc_id").select("node", "text").mapInArrow(
+        F.min("row").alias("row"))
+    sets = stored(docs.join(wanted, "row").select("node", "text").mapInArrow(
         _sets, "node long, shingles binary"), "sets")
     links = stored(_confirmed(tried, sets), "links")
     roots = connected_components(links)

@@ -40,8 +40,13 @@ def test_matches_all_pairs(spark):
     assert found == sorted(brute_force(rows))
 
 
+LONG = " ".join(f"w{i}" for i in range(44))
+
+
 @pytest.mark.parametrize("rows, expected", [
     ([], []),
+    ([(None, LONG), (7, LONG + " more"), (7, "something else")],  # near copies, with and without an id, and an id used twice
+     [(None, 40, 7, False), (7, 41, 7, True), (7, 1, 7, True)]),
     ([(None, "a b"), (4, "A b"), (4, "a b"), (None, "c")],
      [(None, 1, 4, False), (None, 1, None, True), (4, 1, 4, True), (4, 1, 4, True)]),
 ])
