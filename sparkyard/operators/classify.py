@@ -3,8 +3,8 @@
 Every row is scored by a model trained on the other folds only, so no score
 has seen its own label. Folds come from a hash of the id, so they are stable
 across runs and need no shuffle to assign. Numeric columns are imputed with
-their mean, dates become day numbers, and text columns are one-hot encoded
-(NULL gets its own slot); this preparation reads no labels.
+their mean, dates become day numbers, and text values are hashed to a fixed
+number of slots (NULL counts as a value); this preparation reads no labels.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from sparkyard.session import checkpointed
 
+TEXT_SLOTS = 1 << 14
 _NUMERIC = (T.DoubleType, T.FloatType, T.LongType, T.IntegerType, T.ShortType, T.DecimalType)
 
 
@@ -40,19 +41,17 @@ def feature_frame(df: DataFrame, id_col: str, label_col: str,
             cols.append(F.unix_date(f.name).cast("double").alias(f"n_{f.name}"))
         elif isinstance(f.dataType, T.StringType):
             text.append(f"t_{f.name}")
-            cols.append(F.col(f.name).alias(f"t_{f.name}"))
+            cols.append(F.coalesce(F.concat(F.lit("="), f.name), F.lit("")).alias(f"t_{f.name}"))
     return df.select(*cols), numeric, text
 
 
 def feature_pipeline(numeric: list[str], text: list[str]) -> Pipeline:
-    """Label-free preparation: mean imputation, one-hot text, scaling."""
+    """Label-free preparation: mean imputation, hashed text, scaling."""
     imputed = [f"{c}_i" for c in numeric]
     stages = [Imputer(inputCols=numeric, outputCols=imputed, strategy="mean")] if numeric else []
-    stages += [StringIndexer(inputCol=c, outputCol=f"{c}_x", handleInvalid="keep") for c in text]
     if text:
-        stages.append(OneHotEncoder(inputCols=[f"{c}_x" for c in text], outputCols=[f"{c}_v" for c in text],
-                                    handleInvalid="keep"))
-    stages += [VectorAssembler(inputCols=imputed + [f"{c}_v" for c in text], outputCol="raw",
+        stages.append(FeatureHasher(inputCols=text, outputCol="hashed", numFeatures=TEXT_SLOTS))
+    stages += [VectorAssembler(inputCols=imputed + ["hashed"] * bool(text), outputCol="raw",
                                handleInvalid="keep"),
                StandardScaler(inputCol="raw", outputCol="features", withMean=False)]
     return Pipeline(stages=stages)

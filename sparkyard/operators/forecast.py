@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkyard.operators.indicators import series_window
+from sparkyard.session import checkpointed
 
 # Two-sided 95% normal quantile.
 Z95 = 1.959964
@@ -36,6 +37,7 @@ def fit_drift(bars: DataFrame, min_obs: int = 3) -> tuple[DataFrame, DataFrame]:
         F.max_by("close", "date").alias("last_close"),
         F.stddev_samp("_chg").alias("sigma"),
     )
+    per = checkpointed(per)  # one row per symbol, read for both results
     params = per.where(F.col("n_obs") >= min_obs).select(
         "symbol", "n_obs", "first_date", "last_date", "last_close",
         ((F.col("last_close") - F.col("_first_close")) / (F.col("n_obs") - 1)).alias("drift"),

@@ -18,6 +18,7 @@ from sparkyard.functions.columns import strip_quotes, symbol_date_key
 from sparkyard.operators import forecast as fc
 from sparkyard.operators import quality
 from sparkyard.operators.indicators import daily_returns, series_bars, with_analytics, with_indicators
+from sparkyard.session import checkpointed
 from sparkyard.sinks.history import record_run
 from sparkyard.sinks.maintenance import merge_upsert, replace_by_key
 from sparkyard.sinks.store import TableStore
@@ -270,9 +271,11 @@ def run_forecast(store: TableStore, bars: DataFrame, horizon: int = 7, z: float
 
 
 def market_forecast_daily(spark: SparkSession, data_dir: str, horizon: int = 7,
-                          store: TableStore | None = None) -> DataFrame:
+                          store: TableStore | None = None, symbols: Sequence[str] | None = None) -> DataFrame:
+    """Closes and forecasts of ``symbols`` (default: all), stacked and stored."""
     store = store or TableStore.fresh(spark, "market")
-    bars = series_bars(_bars(spark, data_dir))
+    prices = _bars(spark, data_dir)
+    bars = series_bars(prices if symbols is None else prices.where(F.col("symbol").isin(*symbols)))
     forecasts = run_forecast(store, bars, horizon)
     return store.replace("market_data", build_market_data(bars, forecasts))
 
@@ -312,8 +315,40 @@ def market_analytics_build(spark: SparkSession, data_dir: str, train_end=DEFAULT
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guarded RSI values outside 0..100 with counts, stored as a table."""
     store = TableStore.fresh(spark, "market")
-    market_analytics(store, _bars(spark, data_dir))
-    return store.read("rsi_out_of_range")
+    return store.replace("rsi_out_of_range", rsi_range_failures(with_analytics(series_bars(_bars(spark, data_dir)))))
+
+
+# ---------------------------------------------------------------- data quality
+def build_bar_quality(prices: DataFrame, min_flat: int = 14) -> DataFrame:
+    """One row per symbol: distinct ``bars``, ``copies`` beyond them, bars with a
+    NULL or zero close, ``flat_stretches`` of at least ``min_flat`` equal closes in
+    a row (NULL closes left out), and ``missing_days``: days between the symbol's
+    first and last bar on which only other symbols have one."""
+    bars = checkpointed(prices.groupBy(*prices.columns).agg(F.count("*").alias("_n")))
+    counts = bars.groupBy("symbol").agg(
+        F.count("*").alias("bars"), F.sum(F.col("_n") - 1).alias("copies"),
+        F.count_if(F.col("close").isNull()).alias("null_closes"), F.count_if(F.col("close") == 0).alias("zero_closes"),
+        F.min("date").alias("first"), F.max("date").alias("last"), F.count_distinct("date").alias("days"))
+
+    series = Window.partitionBy("symbol").orderBy("date", "close")
+    changed = F.when(F.col("close") == F.lag("close").over(series), 0).otherwise(1)
+    flat = (bars.where(F.col("close").isNotNull()).withColumn("_changed", changed)
+            .withColumn("_stretch", F.sum("_changed").over(series))
+            .groupBy("symbol", "_stretch").agg(F.count("*").alias("length"))
+            .groupBy("symbol").agg(F.count_if(F.col("length") >= min_flat).alias("flat_stretches")))
+
+    # One row per trading day, however many symbols there are.
+    calendar = bars.select("date").distinct().withColumn("place", F.row_number().over(Window.orderBy("date")))
+    first, last = (calendar.select(F.col("date").alias(k), F.col("place").alias(f"{k}_place")) for k in ("first", "last"))
+    return (counts.join(first, "first").join(last, "last").join(flat, "symbol", "left").select(
+        "symbol", "bars", "copies", "null_closes", "zero_closes",
+        F.coalesce("flat_stretches", F.lit(0).cast("long")).alias("flat_stretches"),
+        (F.col("last_place") - F.col("first_place") + 1 - F.col("days")).alias("missing_days")))
+
+
+def price_bar_quality(spark: SparkSession, data_dir: str, min_flat: int = 14) -> DataFrame:
+    """Data-quality profile of every symbol's price series."""
+    return build_bar_quality(read_table(spark, data_dir, "price_bars"), min_flat)
 
 
 # ---------------------------------------------------------------- history
@@ -504,3 +539,19 @@ WITH s AS ({QUOTE_PAYLOAD_LOAD_SQL}), t AS (SELECT DISTINCT * FROM price_bars)
 SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.symbol = t.symbol AND s.date = t.date)
 UNION ALL SELECT * FROM s
 """
+
+PRICE_BAR_QUALITY_SQL = """
+WITH b AS (SELECT DISTINCT * FROM price_bars),
+days AS (SELECT DISTINCT date FROM b),
+span AS (SELECT symbol, min(date) AS lo, max(date) AS hi, count(*) AS bars, count(*) FILTER (close IS NULL) AS null_closes,
+                count(*) FILTER (close = 0) AS zero_closes FROM b GROUP BY symbol),
+numbered AS (SELECT symbol, close, row_number() OVER (PARTITION BY symbol ORDER BY date, close)
+                    - row_number() OVER (PARTITION BY symbol, close ORDER BY date) AS stretch
+             FROM b WHERE close IS NOT NULL),
+flat AS (SELECT symbol FROM numbered GROUP BY symbol, close, stretch HAVING count(*) >= 14)
+SELECT symbol, bars, (SELECT count(*) FROM price_bars p WHERE p.symbol = s.symbol) - bars AS copies,
+       null_closes, zero_closes, (SELECT count(*) FROM flat f WHERE f.symbol = s.symbol) AS flat_stretches,
+       (SELECT count(*) FROM days d WHERE d.date BETWEEN s.lo AND s.hi)
+       - (SELECT count(DISTINCT date) FROM b WHERE b.symbol = s.symbol) AS missing_days
+FROM span s
+"""

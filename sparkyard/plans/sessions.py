@@ -58,6 +58,26 @@ def session_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_channel_mix(build_session_summary(channels.distinct(), distinct_times(times)))
 
 
+CHANNEL_ALIASES = {"fb": "facebook", "e-mail": "email"}
+
+
+def build_canonical_mix(channels: DataFrame) -> DataFrame:
+    """Distinct ``sessions`` per channel name without regard to case, padding and
+    :data:`CHANNEL_ALIASES`, and how many ``spellings`` were mapped to it. NULL and
+    blank channels are one group, named NULL."""
+    name = F.nullif(F.lower(F.btrim("channel", F.lit(" \t\n\x0b\x0c\r"))), F.lit(""))
+    for alias, canonical in CHANNEL_ALIASES.items():
+        name = F.when(name == alias, canonical).otherwise(name)
+    return (channels.where(F.col("sessionId").isNotNull()).select(name.alias("name"), "channel", "sessionId")
+            .groupBy("name").agg(F.count_distinct("sessionId").alias("sessions"), F.count_distinct("channel").alias("spellings"))
+            .withColumnRenamed("name", "channel"))
+
+
+def channel_canonical_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Session counts per channel, with variant spellings under one name."""
+    return build_canonical_mix(_inputs(spark, data_dir)[0])
+
+
 def top_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user with the most session rows (ties to the smallest id)."""
     channels = read_table(spark, data_dir, "session_channels")
@@ -139,3 +159,12 @@ SELECT count(*) AS total_rows, (SELECT count(*) FROM (SELECT DISTINCT * FROM ses
        count(*) = (SELECT count(*) FROM (SELECT DISTINCT * FROM session_channels)) AS passed
 FROM session_channels
 """
+
+CHANNEL_CANONICAL_MIX_SQL = """
+WITH t AS (SELECT sessionId, channel AS spelling,
+                  nullif(lower(trim(channel, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), '') AS name
+           FROM session_channels WHERE sessionId IS NOT NULL)
+SELECT CASE name WHEN 'fb' THEN 'facebook' WHEN 'e-mail' THEN 'email' ELSE name END AS channel,
+       count(DISTINCT sessionId) AS sessions, count(DISTINCT spelling) AS spellings
+FROM t GROUP BY 1
+"""

@@ -18,6 +18,7 @@ CASES = [
     (market.market_trend_breadth, market.MARKET_TREND_BREADTH_SQL, False),
     (market.stock_input_build, market.STOCK_INPUT_BUILD_SQL, False),
     (market.latest_n, market.LATEST_N_SQL, False),
+    (market.price_bar_quality, market.PRICE_BAR_QUALITY_SQL, False),
     (market.price_history, market.PRICE_HISTORY_SQL, False),
     (market.market_prices_load, market.MARKET_PRICES_LOAD_SQL, False),
     (market.check_idempotent, market.CHECK_IDEMPOTENT_SQL, False),
@@ -51,6 +52,20 @@ def six_bars(spark):
     return spark.createDataFrame(rows, "symbol string, date date, close double")
 
 
+def test_bar_quality_golden_case(spark, six_bars):
+    other = spark.createDataFrame([("U", dt.date(2024, 1, 8), 0.0)], six_bars.schema)
+    got = market.build_bar_quality(six_bars.unionByName(other), min_flat=2).orderBy("symbol").collect()
+    assert [tuple(r) for r in got] == [("T", 7, 1, 1, 0, 1, 1), ("U", 1, 0, 0, 1, 0, 0)]
+
+
+def test_forecasts_of_chosen_symbols(spark):
+    d = data_dir("sf0.001")
+    symbols = [r.symbol for r in spark.read.parquet(d + "/price_bars.parquet").select("symbol").distinct().orderBy("symbol").limit(2).collect()]
+    got = market.market_forecast_daily(spark, d, symbols=symbols)
+    everything = market.market_forecast_daily(spark, d).where(F.col("symbol").isin(symbols))
+    assert got.count() > 0 and got.exceptAll(everything).count() == everything.exceptAll(got).count() == 0
+
+
 def test_indicator_golden_case(six_bars):
     got = with_indicators(series_bars(six_bars)).orderBy("date").collect()
     assert [r.trend for r in got] == ["sideways"] * 5 + ["uptrend"]

@@ -14,6 +14,7 @@ CASES = [
     (search.vector_table_reset, search.VECTOR_TABLE_RESET_SQL),
     (search.vector_top_k, search.VECTOR_TOP_K_SQL),
     (search.related_articles, search.RELATED_ARTICLES_SQL),
+    (search.article_reposts, search.ARTICLE_REPOSTS_SQL),
 ]
 
 
@@ -50,6 +51,18 @@ def test_search_returns_five(spark):
     assert all(rows[i].score >= rows[i + 1].score for i in range(4))
 
 
+def test_search_finds_a_known_title(spark):
+    d = data_dir("sf0.01")
+    title = spark.read.parquet(d + "/article_vectors.parquet").selectExpr("max(metadata.title)").first()[0]
+    assert search.article_search(spark, d, title).first().title == title
+
+
+def test_reposts_of_one_story(spark):
+    rows = [(3, "A  story", "told"), (1, "a STORY told", None), (2, "a story\n", "Told"), (4, None, " "), (5, "", None), (6, "a story", "told!")]
+    got = search.build_reposts(spark.createDataFrame(rows, "article_id long, title string, subtitle string")).collect()
+    assert {tuple(r) for r in got} == {(1, 2), (1, 3)}
+
+
 def test_dense_ids_are_gapless(spark):
     rows = search.dense_row_id(spark, data_dir("odd")).collect()
     ids = sorted(int(r.id) for r in rows)

@@ -12,6 +12,7 @@ from tests.oracle import assert_same_rows, duckdb_rows
 CASES = [
     (sessions.session_summary, sessions.SESSION_SUMMARY_SQL),
     (sessions.session_channel_mix, sessions.SESSION_CHANNEL_MIX_SQL),
+    (sessions.channel_canonical_mix, sessions.CHANNEL_CANONICAL_MIX_SQL),
     (sessions.top_group, sessions.TOP_GROUP_SQL),
     (sessions.check_primary_key, sessions.CHECK_PRIMARY_KEY_SQL),
     (sessions.check_duplicate_rows, sessions.CHECK_DUPLICATE_ROWS_SQL),
@@ -24,6 +25,12 @@ def test_matches_sql(spark, sf, query, sql):
     assert_same_rows(query(spark, data_dir(sf)), sql, data_dir(sf))
 
 
+def test_spellings_of_one_channel(spark):
+    rows = [(1, "FB"), (1, "facebook\t"), (2, " fb"), (3, "E-mail"), (4, None), (5, " "), (None, "fb")]
+    got = sessions.build_canonical_mix(spark.createDataFrame(rows, "sessionId int, channel string")).collect()
+    assert {tuple(r) for r in got} == {("facebook", 2, 3), ("email", 1, 1), (None, 2, 1)}
+
+
 def test_keep_missing_ts(spark):
     d = data_dir("sf0.01")
     with_ts = sessions.session_summary(spark, d).count()
