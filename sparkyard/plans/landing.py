@@ -98,26 +98,23 @@ COLUMN_DEFAULTS = {"user_session_channel": {"channel": "direct"}, "session_times
 def append_files_strictly(store: TableStore, lines: DataFrame, feed: str, fields: list[Field],
                           table: str, schema: T.StructType) -> DataFrame:
     """Append whole files: a file with any bad record (blank lines included)
-    loads nothing and is reported with its first bad line; a file whose path
-    is already in the table is skipped, so a rerun adds nothing. Each row keeps
-    its ``source_file``, which is also the record of loaded paths."""
+    loads nothing and is reported once with its first bad line; a file whose
+    path is already in the table is not parsed again, so a rerun adds nothing.
+    Each row keeps its ``source_file``, which is also the record of loaded
+    paths. A rejected file is tried again, as it may have been corrected."""
     store.ensure(table, schema)
-    parsed = store.replace(f"{table}_parsed", parse_records(feed_lines(lines, feed), fields))
-    per_file = parsed.groupBy("file_path").agg(
-        F.min_by(F.struct("line_no", "line", "_reason"),
-                 F.when(F.col("_reason").isNotNull(), F.col("line_no"))).alias("_first_bad"))
-    bad_files = per_file.where(F.col("_first_bad._reason").isNotNull())
-    store.append(f"{table}_rejected_files", bad_files.select(
-        "file_path", F.col("_first_bad.line_no").alias("line_no"),
-        F.col("_first_bad.line").alias("line"), F.col("_first_bad._reason").alias("reason")))
     loaded = store.read(table).select(F.col("source_file").alias("file_path")).distinct()
-    files = feed_lines(lines, feed).select("file_path").distinct()
-    new_good = files.join(bad_files.select("file_path"), "file_path", "left_anti") \
-        .join(loaded, "file_path", "left_anti")
-    rows = parsed.join(new_good, "file_path", "left_semi").withColumn("source_file", F.col("file_path"))
+    new = feed_lines(lines, feed).join(loaded, "file_path", "left_anti")
+    parsed = store.replace(f"{table}_parsed", parse_records(new, fields))
+    first_bad = F.min_by(F.struct("line_no", "line", F.col("_reason").alias("reason")), "line_no")
+    bad_files = (parsed.where(F.col("_reason").isNotNull()).groupBy("file_path").agg(first_bad.alias("_first"))
+                 .select("file_path", "_first.*"))
+    reported = store.read(f"{table}_rejected_files")
+    store.append(f"{table}_rejected_files", bad_files if reported is None else bad_files.subtract(reported))
+    rows = (parsed.join(bad_files.select("file_path"), "file_path", "left_anti")
+            .withColumn("source_file", F.col("file_path")))
     store.append(table, align_to(rows.select(*[f.name for f in fields], "source_file"), schema,
                                  COLUMN_DEFAULTS.get(table)))
-    store.append(f"{table}_loaded_files", new_good.withColumn("loaded_by", F.lit(table)))
     return store.read(table)
 
 

@@ -149,18 +149,19 @@ SESSION_SET = "channel_day_sessions"
 
 
 def start_channel_day_stream(spark: SparkSession, landing: str, channels: DataFrame, store: TableStore,
-                             checkpoint: str, available_now: bool = True,
-                             max_files: int | None = None) -> StreamingQuery:
+                             checkpoint: str, available_now: bool = True, max_files: int | None = None,
+                             compact_every: int = 20) -> StreamingQuery:
     """Distinct sessions per (day, channel), counting rows however late they
     arrive. Each batch adds its unseen (day, channel, sessionId) triples to a
     stored set (written sorted by day and compared only on the batch's day
-    range) and appends the updated counts of the groups it touched."""
+    range) and appends the updated counts of the groups it touched. Every
+    ``compact_every`` batches the set is written anew in fewer, larger parts."""
     chan = channels.where(F.col("sessionId").isNotNull()).select("sessionId", "channel")
 
     def batch(times: DataFrame, batch_id: int) -> None:
         tag = f"{_query_id(spark, checkpoint)}-{batch_id}"
-        triples = (times.where(F.col("ts").isNotNull()).join(chan, "sessionId", "inner")
-                   .select(F.to_date("ts").alias("day"), "channel", "sessionId").distinct())
+        triples = checkpointed(times.where(F.col("ts").isNotNull()).join(chan, "sessionId", "inner")
+                               .select(F.to_date("ts").alias("day"), "channel", "sessionId").distinct())
         lo, hi = triples.agg(F.min("day"), F.max("day")).first()
         if lo is None:
             return
@@ -175,14 +176,16 @@ def start_channel_day_stream(spark: SparkSession, landing: str, channels: DataFr
             cond = [triples["day"] == seen["day"], triples["channel"].eqNullSafe(seen["channel"]),
                     triples["sessionId"] == seen["sessionId"]]
             triples = triples.join(seen, cond, "left_anti")
-        new = checkpointed(triples)
-        store.append(SESSION_SET, new.sortWithinPartitions("day"), tag=tag)
+        store.append(SESSION_SET, triples.sortWithinPartitions("day"), tag=tag)
         counts = (store.read(SESSION_SET).where(in_range).groupBy("day", "channel")
                   .agg(F.count(F.lit(1)).alias("sessions")))
         updates = counts.alias("c").join(
             touched.alias("t"), (F.col("c.day") == F.col("t.day")) & F.col("c.channel").eqNullSafe(F.col("t.channel")),
             "left_semi").withColumn("batch_id", F.lit(batch_id))
         store.append("channel_day_updates", updates, tag=tag)
+        if (batch_id + 1) % compact_every == 0:
+            whole = store.read(SESSION_SET)
+            store.replace(SESSION_SET, whole.repartitionByRange("day", "sessionId").sortWithinPartitions("day"))
 
     writer = _source(spark, landing, SESSION_TIME_SCHEMA, max_files).writeStream.foreachBatch(batch) \
         .option("checkpointLocation", checkpoint)

@@ -67,11 +67,22 @@ def test_strict_session_load_rerun_adds_nothing(spark):
     d = data_dir("sf0.01")
     store = TableStore.fresh(spark, "raw-sessions")
     first = landing.session_raw_load(spark, d, store).count()
+    reports = store.read("user_session_channel_rejected_files").count()
     again = landing.session_raw_load(spark, d, store).count()
     assert first == again > 0
-    rejected = store.read("user_session_channel_rejected_files").collect()
-    loaded = {r.file_path for r in store.read("user_session_channel_loaded_files").collect()}
-    assert not loaded & {r.file_path for r in rejected}
+    rejected = [r.file_path for r in store.read("user_session_channel_rejected_files").collect()]
+    loaded = {r.source_file for r in store.read("user_session_channel").select("source_file").distinct().collect()}
+    assert len(rejected) == len(set(rejected)) == reports and not loaded & set(rejected)
+    parsed = store.read("user_session_channel_parsed").select("file_path").distinct().collect()
+    assert {r.file_path for r in parsed} == set(rejected)
+
+
+def test_corrected_file_loads_later(spark):
+    path = "landing/user_session_channel/1/a.csv"
+    store = TableStore.fresh(spark, "corrected")
+    for user in ("x", "7"):
+        landing.load_session_files(store, _lines(spark, [(path, 1, "userId,sessionId,channel"), (path, 2, f"{user},s,c")]))
+    assert [r.userId for r in store.read("user_session_channel").collect()] == [7]
 
 
 def test_channel_default_when_omitted(spark):
