@@ -119,17 +119,15 @@ def parse_records(lines: DataFrame, fields: list[Field]) -> DataFrame:
     typed columns, ``_reason`` (NULL for a good record) and the line columns."""
     recs = split_records(lines)
     n = len(fields)
-    typed_cols, problems = [], []
-    for i, f in enumerate(fields):
-        v = F.get("_vals", i)
-        t = _typed(v, f)
-        typed_cols.append(F.when(F.size("_raw") == n, t).alias(f.name))
-        problems.append(_problem(v, t, f))
+    vals = [F.get("_vals", i) for i in range(n)]
+    # Values first, reasons from them afterwards: wide records in one step exceed the JVM's limit for a method.
+    typed = recs.select("*", *(F.when(F.size("_raw") == n, _typed(v, f)).alias(f.name) for v, f in zip(vals, fields)))
+    problems = [_problem(v, F.col(f.name), f) for v, f in zip(vals, fields)]
     reason = (F.when(F.col("_text") == "", "blank line")
               .when(~F.col("_ok_quotes"), "malformed quoting")
               .when(F.size("_raw") != n, F.format_string("expected %d fields, got %d", F.lit(n), F.size("_raw")))
               .otherwise(F.coalesce(*problems)))
-    return recs.select(*LINE_COLUMNS, *typed_cols, reason.alias("_reason"))
+    return typed.select(*LINE_COLUMNS, *(f.name for f in fields), reason.alias("_reason"))
 
 
 def good_and_rejects(parsed: DataFrame, fields: list[Field]) -> tuple[DataFrame, DataFrame]:
