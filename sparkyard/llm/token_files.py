@@ -43,6 +43,8 @@ INDEX_SCHEMA = "doc_id long, shard int, before long, n_tokens long, file string,
 # Distinct words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 1_000_000
 READ_BYTES = 4 << 20
+# Texts are encoded in runs of about this many bytes.
+ENCODE_BYTES = 1 << 19
 
 
 def masked_checksum(data: bytes) -> int:
@@ -83,7 +85,8 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[int, int] = {}
+        # Hashes of the words seen, sorted, and each one's place among ``starts``.
+        self.known, self.number = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         self.pieces: dict[str, list[int]] = {}
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -120,16 +123,17 @@ class WordEncoder:
             self.forget()
         starts, ends, firsts = word_spans(data, offsets)
         hashes, example, own = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-        hashes = hashes.tolist()
-        new = [i for i, h in enumerate(hashes) if h not in self.number]
-        if new:
+        place = np.searchsorted(self.known, hashes)
+        new = np.searchsorted(self.known, hashes, "right") == place
+        if new.any():
             at = example[new]
             text = data.tobytes()
             ids, sizes = self.ids_of([text[i:j].decode() for i, j in zip(starts[at].tolist(), ends[at].tolist(), strict=True)])
-            self.number.update(zip([hashes[i] for i in new], range(len(self.number), len(self.number) + len(new)), strict=True))
+            self.number = np.insert(self.number, place[new], len(self.number) + np.arange(len(at)))
+            self.known = np.insert(self.known, place[new], hashes[new])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
             self.ids = np.concatenate([self.ids, ids])
-        at = np.fromiter((self.number[h] for h in hashes), np.int64, len(hashes))[own]
+        at = self.number[np.searchsorted(self.known, hashes)][own]
         first, sizes = self.starts[at], self.starts[at + 1] - self.starts[at]
         bounds = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.arange(bounds[-1]) + np.repeat(first - bounds[:-1], sizes)]
@@ -178,7 +182,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
         with store.open_output_stream(place) as out:
             for batch in batches:
                 positions, sizes = [], []
-                for _, data, offsets in byte_runs(batch.column("text")):
+                for _, data, offsets in byte_runs(batch.column("text"), ENCODE_BYTES):
                     for ids in encode(data, offsets):
                         record = frame(np.append(ids, end_id).astype(kind).tobytes())
                         out.write(record)
