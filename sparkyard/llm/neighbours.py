@@ -7,8 +7,10 @@
    in memory, for all vectors of a batch at once.
 3. Each vector enters its nearest list, and also those that are hardly farther:
    vectors at a boundary are found from either side.
-4. A query reads the lists whose distance stays within a ratio of the nearest
-   one. Scores are exact inner products of the original vectors.
+4. A query reads its nearest lists. How many is measured: sampled queries are
+   compared with all vectors, and as many lists are read as hold the wanted
+   share of their true neighbours. Scores are exact inner products of the
+   original vectors.
 
 Lists and their queries are cut into blocks, so a list of any size is spread
 over tasks and no list is ever capped.
@@ -32,7 +34,9 @@ from sparkyard.sources.tables import read_table
 SAMPLE = 20_000
 LIST_SIZE, MOST_LISTS = 256, 2048
 COPIES, BOUNDARY = 3, 1.05
-PROBES, LEAST_PROBES, PROBE_RATIO = 64, 8, 1.5
+# Share of the true neighbours that the lists read must hold, measured on so many queries.
+RECALL, TRIALS = 0.95, 256
+LEAST_PROBES = 8
 LINKS, BEAM = 24, 96
 BLOCK = 2048
 
@@ -74,6 +78,10 @@ class CentroidGraph:
         """For every row of ``x`` the ``k`` nearest centroids found, and their distances."""
         n, rows = len(self.centres), np.arange(len(x))[:, None]
         squares = (self.centres**2).sum(1)
+        if k > BEAM // 2:  # a walk to so many centroids takes longer than comparing them all
+            every = squares - 2 * x @ self.centres.T
+            order = np.argsort(every, axis=1)[:, :k]
+            return order, np.sqrt(np.maximum(every[rows, order] + (x**2).sum(1)[:, None], 0))
 
         def distance(at: np.ndarray) -> np.ndarray:
             return squares[at] - 2 * np.einsum("ijk,ik->ij", self.centres[at], x)
@@ -127,6 +135,41 @@ def _best(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids:
         yield own, ids[close][order], exact[order]
 
 
+def _true_neighbours(rows: DataFrame, queries: np.ndarray, query_ids: np.ndarray, k: int) -> DataFrame:
+    """``trial, vec_id``: the ``k`` best of all rows for each of a few queries, by their number."""
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, ids = np.full((len(queries), k), -np.inf), np.zeros((len(queries), k), np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            own = np.broadcast_to(column(batch, "vec_id"), (len(queries), batch.num_rows))
+            scores = np.where(own == query_ids[:, None], -np.inf, queries @ _matrix(batch).T)
+            best, ids = np.concatenate([best, scores], 1), np.concatenate([ids, own], 1)
+            top = np.argpartition(-best, k - 1, axis=1)[:, :k]
+            best, ids = np.take_along_axis(best, top, 1), np.take_along_axis(ids, top, 1)
+        trial, at = np.nonzero(np.isfinite(best))
+        yield pa.RecordBatch.from_arrays([pa.array(trial), pa.array(ids[trial, at]), pa.array(best[trial, at])],
+                                         ["trial", "vec_id", "score"])
+
+    order = Window.partitionBy("trial").orderBy(F.desc("score"), "vec_id")
+    return (rows.mapInArrow(compare, "trial long, vec_id long, score double")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("trial", "vec_id"))
+
+
+def _lists_to_read(rows: DataFrame, postings: DataFrame, queries: DataFrame, graph: CentroidGraph, k: int) -> int:
+    """How many of its nearest lists a query has to read to find the share ``RECALL`` of its neighbours."""
+    sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS).toArrow()
+    if not sample.num_rows:
+        return LEAST_PROBES
+    x = _matrix(sample)
+    nearest, _ = graph.nearest(np.append(x, np.zeros((len(x), 1)), axis=1), len(graph.centres))
+    place = np.argsort(nearest, axis=1)
+    held = _true_neighbours(rows, x, column(sample, "vec_id"), k).join(postings, "vec_id").toPandas()
+    held["needed"] = place[held["trial"], held["list"]] + 1
+    needed = np.sort(held.groupby(["trial", "vec_id"])["needed"].min().to_numpy())
+    return max(LEAST_PROBES, int(needed[int(np.ceil(RECALL * len(needed))) - 1])) if len(needed) else LEAST_PROBES
+
+
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """``vec_id, vector`` of rows that can be compared: an id, no null or
     non-finite component, not all zero, and the most frequent length."""
@@ -154,7 +197,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: F.Column, k: int = 20) ->
     n_lists = max(1, min(MOST_LISTS, n // LIST_SIZE))
     graph = CentroidGraph.build(balanced_centroids(_levelled(_matrix(sample), longest), n_lists)) if n else None
 
-    def place(most: int, least: int, ratio: float, level: bool):
+    def place(most: int, level: bool):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for i in range(0, whole.num_rows, 512):
@@ -162,16 +205,16 @@ def nearest_neighbours(embeddings: DataFrame, queries: F.Column, k: int = 20) ->
                     x = _matrix(batch)
                     x = _levelled(x, longest) if level else np.append(x, np.zeros((len(x), 1)), axis=1)
                     lists, far = graph.nearest(x, most)
-                    used = (far <= ratio * far[:, :1]) | (np.arange(far.shape[1]) < least)
-                    row, at = np.nonzero(used)
+                    row, at = np.nonzero(far <= BOUNDARY * far[:, :1] if level else np.ones(far.shape, bool))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(column(batch, "vec_id")[row]), pa.array(lists[row, at].astype(np.int32))],
                         ["vec_id", "list"])
         return run
 
     places = "vec_id long, list int"
-    postings = stored(rows.mapInArrow(place(COPIES, 1, BOUNDARY, True), places), "postings")
-    probes = stored(rows.where(queries).mapInArrow(place(PROBES, LEAST_PROBES, PROBE_RATIO, False), places), "probes")
+    postings = stored(rows.mapInArrow(place(COPIES, True), places), "postings")
+    n_read = _lists_to_read(rows, postings, rows.where(queries), graph, k) if n_lists > LEAST_PROBES else n_lists
+    probes = stored(rows.where(queries).mapInArrow(place(n_read, False), places), "probes")
 
     def found_in(probes: DataFrame) -> DataFrame:
         def blocks(df: DataFrame, name: str) -> DataFrame:

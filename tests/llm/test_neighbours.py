@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from sparkyard.llm import neighbours
 from sparkyard.llm.neighbours import nearest_neighbours
 
 
@@ -29,3 +30,13 @@ def test_few_vectors(spark):
     assert [tuple(r) for r in nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()] == [
         (0, 1, 2, 2.0), (0, 2, 1, 0.5)]
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_recall_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 10)
+    x = np.random.default_rng(6).normal(size=(6000, 48))
+    x /= np.sqrt((x**2).sum(1))[:, None]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") % 20 == 0, 20).toPandas().groupby("query_id")["vec_id"]
+    hits = sum(len(set(np.argsort(-(x @ x[q]))[1:21]) & set(own)) for q, own in found)
+    assert len(found) == 300 and hits >= 0.9 * 300 * 20
