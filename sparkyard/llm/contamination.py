@@ -4,7 +4,9 @@ Texts are brought to a template: words in lower case without punctuation, with
 numbers, units and names replaced by typed placeholders. Windows of ten template
 words are hashed and joined with those of the benchmark. What fills the
 placeholders must then fit: one value in the question has to become one and the
-same value wherever it recurs in the document, else the resemblance is chance.
+same value wherever it recurs, else the resemblance is chance. This is judged for
+each occurrence by itself (windows equally far apart in question and document),
+as a document may hold a question several times with different values.
 
 Documents only shuffle windows that the benchmark has. For that, tasks get its
 window hashes in slices of bounded size; a larger benchmark takes more passes.
@@ -87,7 +89,8 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, hash, first word and length of all windows with enough literal words; the words' template and values."""
+    """Text, hash, first word, length and place in the text of all windows with
+    enough literal words; the words' template and values."""
     words, values, firsts = template(data, offsets)
     hashes, bounds = shingle_hashes(words, firsts, WINDOW)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
@@ -95,29 +98,29 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     length = np.minimum(np.diff(firsts), WINDOW)[text]
     literal = np.concatenate([[0], np.cumsum(words > NAME)])
     good = WINDOW * (literal[first + length] - literal[first]) >= LEAST_LITERAL * length
-    return text[good], hashes[good], first[good], length[good], words, values
+    return text[good], hashes[good], first[good], length[good], (first - firsts[text])[good], words, values
 
 
 def _rows(batches: Iterable[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """``id, window, slots`` of all windows, or of the wanted (sorted) hashes."""
+    """``id, window, at, slots`` of all windows, or of the wanted (sorted) hashes."""
     if wanted is not None:
         near = np.zeros(1 << 24, bool)
         near[wanted & np.uint64((1 << 24) - 1)] = True
     for batch in batches:
         ids = column(batch, "id")
         for row, data, offsets in byte_runs(batch.column("text")):
-            text, hashes, first, length, words, values = _windows(data, offsets)
+            text, hashes, first, length, at, words, values = _windows(data, offsets)
             if wanted is not None:
                 hit = np.flatnonzero(near[hashes & np.uint64((1 << 24) - 1)])
                 hit = hit[np.isin(hashes[hit], wanted)]
-                text, hashes, first, length = text[hit], hashes[hit], first[hit], length[hit]
+                text, hashes, first, length, at = (x[hit] for x in (text, hashes, first, length, at))
             slots = [values[i:i + n][words[i:i + n] <= NAME].view(np.int64).tolist()
                      for i, n in zip(first.tolist(), length.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[row + text]), pa.array(hashes.view(np.int64)),
-                                              pa.array(slots, pa.list_(pa.int64()))], ["id", "window", "slots"])
+            yield pa.RecordBatch.from_arrays([pa.array(ids[row + text]), pa.array(hashes.view(np.int64)), pa.array(at),
+                                              pa.array(slots, pa.list_(pa.int64()))], ["id", "window", "at", "slots"])
 
 
-_SCHEMA = "id long, window long, slots array<long>"
+_SCHEMA = "id long, window long, at long, slots array<long>"
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -129,7 +132,9 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     """
     docs, items = (df.select(F.col(key).cast("long").alias("id"), "text").where("id is not null and text is not null")
                    for df, key in ((documents, "doc_id"), (benchmark, "item_id")))
-    questions = stored(items.mapInArrow(lambda b: _rows(b, None), _SCHEMA).distinct(), "questions")
+    # Of equal windows of a question, slots included, the first stands for all.
+    questions = stored(items.mapInArrow(lambda b: _rows(b, None), _SCHEMA).groupBy("id", "window", "slots").agg(
+        F.min("at").alias("at")), "questions")
     passes = -(-questions.select("window").distinct().count() // SLICE) or 1
     hits = None
     for k in range(passes):
@@ -137,19 +142,19 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
         wanted = np.sort(part.toPandas()["window"].to_numpy(np.int64).view(np.uint64))  # about SLICE hashes
         found = docs.mapInArrow(lambda b, wanted=wanted: _rows(b, wanted), _SCHEMA)
         hits = found if hits is None else hits.unionByName(found)
-    hits = stored(hits.select(F.col("id").alias("doc_id"), "window", F.col("slots").alias("own")).distinct(), "hits")
-    pairs = hits.join(questions.withColumnRenamed("id", "item_id"), "window")
-
-    counts = pairs.groupBy("doc_id", "item_id").agg(F.count_distinct("window").alias("n_windows"))
-    values = pairs.where(F.size("slots") > 0).select(
-        "doc_id", "item_id", F.explode(F.arrays_zip("slots", "own")).alias("v")).groupBy(
-        "doc_id", "item_id", "v.slots").agg((F.min("v.own") == F.max("v.own")).alias("fits"))
-    fitting = values.groupBy("doc_id", "item_id").agg(F.avg(F.col("fits").cast("double")).alias("fitting"))
+    hits = stored(hits.select(F.col("id").alias("doc_id"), "window", F.col("at").alias("own_at"), F.col("slots").alias("own"))
+                  .distinct(), "hits")
+    pairs = hits.join(questions.withColumnRenamed("id", "item_id"), "window").withColumn("shift", F.col("own_at") - F.col("at"))
+
+    occurrence = ["doc_id", "item_id", "shift"]
+    values = pairs.where(F.size("slots") > 0).select(*occurrence, F.explode(F.arrays_zip("slots", "own")).alias("v")).groupBy(
+        *occurrence, "v.slots").agg((F.min("v.own") == F.max("v.own")).alias("fits"))
+    chance = values.groupBy(occurrence).agg(F.avg(F.col("fits").cast("double")).alias("fitting")).where("fitting <= 0.5")
+    counts = pairs.join(chance, occurrence, "left_anti").groupBy("doc_id", "item_id").agg(
+        F.count_distinct("window").alias("n_windows"))
     sizes = questions.groupBy(F.col("id").alias("item_id")).agg(
         F.least(F.ceil(F.count_distinct("window") / 2), F.lit(LEAST_WINDOWS)).alias("needed"))
-    return (counts.join(sizes, "item_id").where("n_windows >= needed")
-            .join(fitting, ["doc_id", "item_id"], "left").where("fitting is null or fitting > 0.5")
-            .select("doc_id", "item_id", "n_windows"))
+    return counts.join(sizes, "item_id").where("n_windows >= needed").select("doc_id", "item_id", "n_windows")
 
 
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

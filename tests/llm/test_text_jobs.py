@@ -110,6 +110,16 @@ def test_contamination(spark):
     assert contaminated_documents(docs(spark, rows), items.limit(0)).count() == 0
 
 
+def test_contamination_by_a_question_and_its_variants(spark):
+    question = "If Anna buys 12 apples and then gives Anna's friend 3 kg of pears, how many apples does Anna have left in the end"
+    variant = question.replace("Anna", "Boris").replace("12", "45").replace("kg", "pounds").replace("3 ", "8 ")
+    drill = " ".join(f"and now add the number {n} to the sum of all the others" for n in (4, 7, 9))
+    items = spark.createDataFrame([(1, question), (2, drill)], "item_id long, text string")
+    rows = [(1, f"{question}. {variant}."), (2, drill), (3, f"{variant}. {variant.replace('Boris', 'Carla').replace('45', '5')}.")]
+    found = contaminated_documents(docs(spark, rows), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 1)]
+
+
 def test_quality_on_unseen_texts(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choice("abcdefgh") for _ in range(4))
