@@ -8,6 +8,9 @@ same value wherever it recurs, else the resemblance is chance. This is judged fo
 each occurrence by itself (windows equally far apart in question and document),
 as a document may hold a question several times with different values.
 
+Windows of ten plain words, in lower case, are compared too. They find verbatim
+copies of questions that consist mostly of numbers, units and names.
+
 Documents only shuffle windows that the benchmark has. For that, tasks get its
 window hashes in slices of bounded size; a larger benchmark takes more passes.
 """
@@ -46,9 +49,19 @@ _DIGIT[48:58] = _CAPITAL[65:91] = True
 _STOP[list(b".!?:;\n\r\"|")] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+# Lower case of the letters that take two bytes in UTF-8 (accented Latin, Greek, Cyrillic).
+_LOWER_PAIR = np.array([ord(x) if len(x := chr(c).lower()) == 1 and 0x80 <= ord(x) < 0x800 else c for c in range(0x800)])
 NUMBER, UNIT, NAME = (np.uint64(k) for k in (1, 2, 3))
 
 
+def _lowered(data: np.ndarray) -> np.ndarray:
+    out = _LOWER[data]
+    at = np.flatnonzero((data[:-1] >= 0xC2) & (data[:-1] < 0xE0) & (data[1:] & 0xC0 == 0x80))
+    letter = _LOWER_PAIR[(data[at].astype(np.int64) & 0x1F) << 6 | data[at + 1] & 0x3F]
+    out[at], out[at + 1] = 0xC0 | letter >> 6, 0x80 | letter & 0x3F
+    return out
+
+
 def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     sums = prefix_hashes(data)
     return mix((sums[ends] - sums[starts]) * powers(len(data) + 1, inverse=True)[starts]) | np.uint64(4)
@@ -62,15 +75,16 @@ def _known(words: list[str]) -> np.ndarray:
 _UNITS, _NUMBERS = _known(UNITS), _known(NUMBERS)
 
 
-def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Template words (hashes, or ``NUMBER``, ``UNIT``, ``NAME``), what stands there,
-    and each text's first word. Neighbouring equal placeholders count as one."""
+    and each text's first word. Neighbouring equal placeholders count as one. Then
+    the hashes of all plain words, and each text's first one."""
     solid = _LETTER[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     starts = np.flatnonzero(solid & (edge[:-1] | ~np.append(False, solid[:-1])[:len(data)]))
     ends = np.flatnonzero(solid & (edge[1:] | ~np.append(solid[1:], False)[:len(data)])) + 1
-    value = _hash_words(_LOWER[data], starts, ends)
+    value = _hash_words(_lowered(data), starts, ends)
     firsts = np.searchsorted(starts, offsets)
     digits, stops = (np.concatenate([[0], np.cumsum(k[data])]) for k in (_DIGIT, _STOP))
     opening = np.zeros(len(starts) + 1, bool)
@@ -85,42 +99,51 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     again[1:] = (word[1:] == word[:-1]) & (word[1:] <= NAME)
     again[firsts[:-1][firsts[:-1] < len(word)]] = False
     kept = np.flatnonzero(~again)
-    return word[kept], value[kept], np.searchsorted(kept, firsts)
+    return word[kept], value[kept], np.searchsorted(kept, firsts), value, firsts
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Text, hash, first word, length and place in the text of all windows with
-    enough literal words; the words' template and values."""
-    words, values, firsts = template(data, offsets)
+    """Text, hash, place in the text, first word, length and number of plain words
+    (0: a template) of all windows; the words' template and values. Templates need
+    enough literal words. Plain windows have no place and no slots."""
+    words, values, firsts, plain, plain_firsts = template(data, offsets)
     hashes, bounds = shingle_hashes(words, firsts, WINDOW)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
     first = np.arange(len(hashes)) - bounds[text] + firsts[text]
     length = np.minimum(np.diff(firsts), WINDOW)[text]
     literal = np.concatenate([[0], np.cumsum(words > NAME)])
     good = WINDOW * (literal[first + length] - literal[first]) >= LEAST_LITERAL * length
-    return text[good], hashes[good], first[good], length[good], (first - firsts[text])[good], words, values
+    found = [[x[good] for x in (text, hashes, first - firsts[text], first, length, np.zeros_like(text))]]
+    hashes, bounds = shingle_hashes(plain, plain_firsts, WINDOW)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
+    none = np.zeros_like(text)
+    # One bit tells plain windows from templates without placeholders.
+    found.append([text, hashes ^ np.uint64(1), none, none, none, np.minimum(np.diff(plain_firsts), WINDOW)[text]])
+    return *map(np.concatenate, zip(*found, strict=True)), words, values
 
 
 def _rows(batches: Iterable[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
-    """``id, window, at, slots`` of all windows, or of the wanted (sorted) hashes."""
+    """``id, window, at, plain, slots`` of all windows, or of the wanted (sorted) hashes."""
     if wanted is not None:
         near = np.zeros(1 << 24, bool)
         near[wanted & np.uint64((1 << 24) - 1)] = True
     for batch in batches:
         ids = column(batch, "id")
         for row, data, offsets in byte_runs(batch.column("text")):
-            text, hashes, first, length, at, words, values = _windows(data, offsets)
+            *windows, words, values = _windows(data, offsets)
             if wanted is not None:
-                hit = np.flatnonzero(near[hashes & np.uint64((1 << 24) - 1)])
-                hit = hit[np.isin(hashes[hit], wanted)]
-                text, hashes, first, length, at = (x[hit] for x in (text, hashes, first, length, at))
+                hit = np.flatnonzero(near[windows[1] & np.uint64((1 << 24) - 1)])
+                hit = hit[np.isin(windows[1][hit], wanted)]
+                windows = [x[hit] for x in windows]
+            text, hashes, at, first, length, plain = windows
             slots = [values[i:i + n][words[i:i + n] <= NAME].view(np.int64).tolist()
                      for i, n in zip(first.tolist(), length.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(ids[row + text]), pa.array(hashes.view(np.int64)), pa.array(at),
-                                              pa.array(slots, pa.list_(pa.int64()))], ["id", "window", "at", "slots"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids[row + text]), pa.array(hashes.view(np.int64)), pa.array(at), pa.array(plain),
+                 pa.array(slots, pa.list_(pa.int64()))], ["id", "window", "at", "plain", "slots"])
 
 
-_SCHEMA = "id long, window long, at long, slots array<long>"
+_SCHEMA = "id long, window long, at long, plain long, slots array<long>"
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -133,7 +156,7 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
     docs, items = (df.select(F.col(key).cast("long").alias("id"), "text").where("id is not null and text is not null")
                    for df, key in ((documents, "doc_id"), (benchmark, "item_id")))
     # Of equal windows of a question, slots included, the first stands for all.
-    questions = stored(items.mapInArrow(lambda b: _rows(b, None), _SCHEMA).groupBy("id", "window", "slots").agg(
+    questions = stored(items.mapInArrow(lambda b: _rows(b, None), _SCHEMA).groupBy("id", "window", "plain", "slots").agg(
         F.min("at").alias("at")), "questions")
     passes = -(-questions.select("window").distinct().count() // SLICE) or 1
     hits = None
@@ -144,17 +167,21 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
         hits = found if hits is None else hits.unionByName(found)
     hits = stored(hits.select(F.col("id").alias("doc_id"), "window", F.col("at").alias("own_at"), F.col("slots").alias("own"))
                   .distinct(), "hits")
-    pairs = hits.join(questions.withColumnRenamed("id", "item_id"), "window").withColumn("shift", F.col("own_at") - F.col("at"))
+    pairs = hits.join(questions.withColumnRenamed("id", "item_id"), "window").withColumn(
+        "shift", F.when(F.col("plain") == 0, F.col("own_at") - F.col("at")))
 
     occurrence = ["doc_id", "item_id", "shift"]
     values = pairs.where(F.size("slots") > 0).select(*occurrence, F.explode(F.arrays_zip("slots", "own")).alias("v")).groupBy(
         *occurrence, "v.slots").agg((F.min("v.own") == F.max("v.own")).alias("fits"))
     chance = values.groupBy(occurrence).agg(F.avg(F.col("fits").cast("double")).alias("fitting")).where("fitting <= 0.5")
-    counts = pairs.join(chance, occurrence, "left_anti").groupBy("doc_id", "item_id").agg(
+    # Templates and plain words are counted apart; either can tell.
+    literal = (F.col("plain") > 0).alias("literal")
+    counts = pairs.join(chance, occurrence, "left_anti").groupBy("doc_id", "item_id", literal).agg(
         F.count_distinct("window").alias("n_windows"))
-    sizes = questions.groupBy(F.col("id").alias("item_id")).agg(
+    sizes = questions.groupBy(F.col("id").alias("item_id"), literal).agg(
         F.least(F.ceil(F.count_distinct("window") / 2), F.lit(LEAST_WINDOWS)).alias("needed"))
-    return counts.join(sizes, "item_id").where("n_windows >= needed").select("doc_id", "item_id", "n_windows")
+    return (counts.join(sizes, ["item_id", "literal"]).where("n_windows >= needed")
+            .groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows")))
 
 
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

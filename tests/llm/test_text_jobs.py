@@ -120,6 +120,15 @@ def test_contamination_by_a_question_and_its_variants(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 1)]
 
 
+def test_contamination_by_texts_of_numbers_and_names(spark):
+    table = "Convert 12 km 7 Miles, 30 kg 9 Pounds, 4 hours 55 minutes, 8 Liters 3 Gallons and 6 feet 2 inches"
+    nouns = "Wann hat der Bäcker im Dorf das Brot, die Brezel und den Kuchen in Öl, Übermaß und Zucker an Kinder verkauft"
+    items = spark.createDataFrame([(1, table), (2, nouns)], "item_id long, text string")
+    rows = [(1, f"Well. {table}. Yes"), (2, f"so: {nouns.lower()}, ja"), (3, table.replace("1", "5").replace("3", "6").replace("8", "9"))]
+    found = contaminated_documents(docs(spark, rows), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2)]
+
+
 def test_quality_on_unseen_texts(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choice("abcdefgh") for _ in range(4))
