@@ -9,7 +9,8 @@ each occurrence by itself (windows equally far apart in question and document),
 as a document may hold a question several times with different values.
 
 Windows of ten plain words, in lower case, are compared too. They find verbatim
-copies of questions that consist mostly of numbers, units and names.
+copies of questions that consist mostly of numbers, units and names. For shorter
+questions, documents are also cut into windows of just their lengths.
 
 Documents only shuffle windows that the benchmark has. For that, tasks get its
 window hashes in slices of bounded size; a larger benchmark takes more passes.
@@ -102,10 +103,11 @@ def template(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return word[kept], value[kept], np.searchsorted(kept, firsts), value, firsts
 
 
-def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+def _windows(data: np.ndarray, offsets: np.ndarray, lengths: Iterable[int]) -> tuple[np.ndarray, ...]:
     """Text, hash, place in the text, first word, length and number of plain words
     (0: a template) of all windows; the words' template and values. Templates need
-    enough literal words. Plain windows have no place and no slots."""
+    enough literal words. Plain windows have no place and no slots; they are also
+    made for the given shorter lengths."""
     words, values, firsts, plain, plain_firsts = template(data, offsets)
     hashes, bounds = shingle_hashes(words, firsts, WINDOW)
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
@@ -114,15 +116,17 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     literal = np.concatenate([[0], np.cumsum(words > NAME)])
     good = WINDOW * (literal[first + length] - literal[first]) >= LEAST_LITERAL * length
     found = [[x[good] for x in (text, hashes, first - firsts[text], first, length, np.zeros_like(text))]]
-    hashes, bounds = shingle_hashes(plain, plain_firsts, WINDOW)
-    text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
-    none = np.zeros_like(text)
-    # One bit tells plain windows from templates without placeholders.
-    found.append([text, hashes ^ np.uint64(1), none, none, none, np.minimum(np.diff(plain_firsts), WINDOW)[text]])
+    for width in (WINDOW, *lengths):
+        hashes, bounds = shingle_hashes(plain, plain_firsts, width)
+        text = np.repeat(np.arange(len(offsets) - 1), np.diff(bounds))
+        none = np.zeros_like(text)
+        # One bit tells plain windows from templates without placeholders.
+        found.append([text, hashes ^ np.uint64(1), none, none, none, np.minimum(np.diff(plain_firsts), width)[text]])
     return *map(np.concatenate, zip(*found, strict=True)), words, values
 
 
-def _rows(batches: Iterable[pa.RecordBatch], wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+def _rows(batches: Iterable[pa.RecordBatch], wanted: np.ndarray | None = None, lengths: Iterable[int] = ()
+          ) -> Iterator[pa.RecordBatch]:
     """``id, window, at, plain, slots`` of all windows, or of the wanted (sorted) hashes."""
     if wanted is not None:
         near = np.zeros(1 << 24, bool)
@@ -130,7 +134,7 @@ def _rows(batches: Iterable[pa.RecordBatch], wanted: np.ndarray | None) -> Itera
     for batch in batches:
         ids = column(batch, "id")
         for row, data, offsets in byte_runs(batch.column("text")):
-            *windows, words, values = _windows(data, offsets)
+            *windows, words, values = _windows(data, offsets, lengths)
             if wanted is not None:
                 hit = np.flatnonzero(near[windows[1] & np.uint64((1 << 24) - 1)])
                 hit = hit[np.isin(windows[1][hit], wanted)]
@@ -151,19 +155,21 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
 
     ``documents`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``; other
     columns are not read. Rows with a null id or text match nothing, repeated
-    rows count once, and of texts below ten words only the whole can match.
+    rows count once. A question below ten words is found where it stands word for
+    word, so a single common word as a question matches many documents.
     """
     docs, items = (df.select(F.col(key).cast("long").alias("id"), "text").where("id is not null and text is not null")
                    for df, key in ((documents, "doc_id"), (benchmark, "item_id")))
     # Of equal windows of a question, slots included, the first stands for all.
-    questions = stored(items.mapInArrow(lambda b: _rows(b, None), _SCHEMA).groupBy("id", "window", "plain", "slots").agg(
+    questions = stored(items.mapInArrow(_rows, _SCHEMA).groupBy("id", "window", "plain", "slots").agg(
         F.min("at").alias("at")), "questions")
     passes = -(-questions.select("window").distinct().count() // SLICE) or 1
+    lengths = [n.plain for n in questions.where(F.col("plain").between(1, WINDOW - 1)).select("plain").distinct().collect()]
     hits = None
     for k in range(passes):
         part = questions.where(F.pmod(F.xxhash64("window"), F.lit(passes)) == k).select("window").distinct()
         wanted = np.sort(part.toPandas()["window"].to_numpy(np.int64).view(np.uint64))  # about SLICE hashes
-        found = docs.mapInArrow(lambda b, wanted=wanted: _rows(b, wanted), _SCHEMA)
+        found = docs.mapInArrow(lambda b, wanted=wanted: _rows(b, wanted, lengths), _SCHEMA)
         hits = found if hits is None else hits.unionByName(found)
     hits = stored(hits.select(F.col("id").alias("doc_id"), "window", F.col("at").alias("own_at"), F.col("slots").alias("own"))
                   .distinct(), "hits")

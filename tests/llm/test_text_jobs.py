@@ -129,6 +129,14 @@ def test_contamination_by_texts_of_numbers_and_names(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2)]
 
 
+def test_contamination_by_short_questions(spark):
+    items = spark.createDataFrame([(1, "Who wrote the novel Emma?"), (2, "What is 7 times 8?")], "item_id long, text string")
+    rows = [(1, "Here is one for the next round of our quiz: who wrote the novel Emma? Send your answers by post."),
+            (2, "Here is one for the next round of our quiz: what is 7 times 9? Send your answers by post."), (3, "What is 7 times 8")]
+    found = contaminated_documents(docs(spark, rows), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (3, 2)]
+
+
 def test_quality_on_unseen_texts(spark):
     draw = random.Random(4)
     word = lambda: "".join(draw.choice("abcdefgh") for _ in range(4))
