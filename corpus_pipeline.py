@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkyard.llm.contamination import contaminated_documents
 from sparkyard.llm.mixing import take_mix
-from sparkyard.llm.near_duplicates import near_duplicates
+from sparkyard.llm.near_duplicates import one_of_each
 from sparkyard.llm.quality import fit_quality, held_out
 from sparkyard.llm.storage import stored
 from sparkyard.llm.token_files import read_token_digests, write_documents
@@ -30,8 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of every group of near-duplicates, and every other one."""
-    gone = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return one_of_each(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -220,18 +220,14 @@ def _blocks(n: str) -> F.Column:
     return F.ceil(F.col(n) / BLOCK).cast("int")
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
+def _row() -> F.Column:
+    """Rows may share a doc_id or have none, so a hash of both columns finds a text again."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
-    ``component_id`` is the smallest ``doc_id`` reachable over links of at
-    least 75% similarity, itself included; ``kept`` marks rows that hold it.
-    Only ``doc_id`` and ``text`` are read. Null and blank texts have an empty
-    set and no links. Rows with a null ``doc_id`` are compared like any other
-    but never name a component; alone in one, their ``component_id`` is null
-    and ``kept`` is true. Repeated rows all come back.
-    """
-    # Rows may share a doc_id or have none, so a hash of both columns finds a text again.
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("row", F.xxhash64("doc_id", "text"))
+
+def _grouped(documents: DataFrame) -> DataFrame:
+    """``row, doc_id, n_shingles, root``: each row's group, null for texts without words."""
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _row().alias("row"))
     signed = stored(docs.mapInArrow(
         _sign, "row long, doc_id long, n_shingles long, node long, bands array<long>, sketch array<long>"), "signatures")
     nodes = signed.where("n_shingles > 0").select("node", "n_shingles", "bands", "sketch").dropDuplicates(["node"])
@@ -274,8 +270,20 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links = links.unionByName(_confirmed(across, sets))
     roots = stored(connected_components(links), "roots")
 
-    found = signed.select("doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn(
+    return signed.select("row", "doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn(
         "root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "node")))
+
+def near_duplicates(documents: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id, kept`` for every row of ``documents``.
+
+    ``component_id`` is the smallest ``doc_id`` reachable over links of at
+    least 75% similarity, itself included; ``kept`` marks rows that hold it.
+    Only ``doc_id`` and ``text`` are read. Null and blank texts have an empty
+    set and no links. Rows with a null ``doc_id`` are compared like any other
+    but never name a component; alone in one, their ``component_id`` is null
+    and ``kept`` is true. Repeated rows all come back.
+    """
+    found = _grouped(documents)
     first = found.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("first"))
     component = F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("first"))
     return (found.join(first, "root", "left").withColumn("component_id", component)
@@ -283,6 +291,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
                     F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
+def one_of_each(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of every group of near-duplicates: that of the
+    smallest ``doc_id``, or any if none has one. Texts without words all stay,
+    exactly repeated rows once."""
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = _grouped(documents).groupBy(F.coalesce("root", "row")).agg(first.alias("first")).select(
+        F.col("first.row").alias("_row"))
+    return documents.withColumn("_row", _row()).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).drop("_row")
+
+
 def deduplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of the table ``documents``."""
     return near_duplicates(read_table(spark, data_dir, "documents"))
