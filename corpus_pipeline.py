@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkyard.llm.contamination import contaminated_documents
+from sparkyard.llm.contamination import without_questions
 from sparkyard.llm.mixing import take_mix
 from sparkyard.llm.near_duplicates import one_of_each
 from sparkyard.llm.quality import fit_quality, held_out
@@ -35,8 +35,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no question of the table ``benchmark``."""
-    found = contaminated_documents(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti")
+    return without_questions(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -150,16 +150,15 @@ def _rows(batches: Iterable[pa.RecordBatch], wanted: np.ndarray | None = None, l
 _SCHEMA = "id long, window long, at long, plain long, slots array<long>"
 
 
-def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, item_id, n_windows`` for every document and the question it holds.
+def _texts(table: DataFrame, key: str) -> DataFrame:
+    """``id, text`` and the key. Rows may share a key or have none, so ``id`` is a hash of both columns."""
+    key_column = F.col(key).cast("long")
+    return table.where("text is not null").select(F.xxhash64(key_column, "text").alias("id"), key_column.alias(key), "text")
 
-    ``documents`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``; other
-    columns are not read. Rows with a null id or text match nothing, repeated
-    rows count once. A question below ten words is found where it stands word for
-    word, so a single common word as a question matches many documents.
-    """
-    docs, items = (df.select(F.col(key).cast("long").alias("id"), "text").where("id is not null and text is not null")
-                   for df, key in ((documents, "doc_id"), (benchmark, "item_id")))
+
+def _held_questions(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """``doc, item, n_windows``: the ids of texts and of the questions they hold."""
+    docs, items = docs.select("id", "text"), items.select("id", "text")
     # Of equal windows of a question, slots included, the first stands for all.
     questions = stored(items.mapInArrow(_rows, _SCHEMA).groupBy("id", "window", "plain", "slots").agg(
         F.min("at").alias("at")), "questions")
@@ -171,25 +170,47 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFr
         wanted = np.sort(part.toPandas()["window"].to_numpy(np.int64).view(np.uint64))  # about SLICE hashes
         found = docs.mapInArrow(lambda b, wanted=wanted: _rows(b, wanted, lengths), _SCHEMA)
         hits = found if hits is None else hits.unionByName(found)
-    hits = stored(hits.select(F.col("id").alias("doc_id"), "window", F.col("at").alias("own_at"), F.col("slots").alias("own"))
+    hits = stored(hits.select(F.col("id").alias("doc"), "window", F.col("at").alias("own_at"), F.col("slots").alias("own"))
                   .distinct(), "hits")
-    pairs = hits.join(questions.withColumnRenamed("id", "item_id"), "window").withColumn(
+    pairs = hits.join(questions.withColumnRenamed("id", "item"), "window").withColumn(
         "shift", F.when(F.col("plain") == 0, F.col("own_at") - F.col("at")))
 
-    occurrence = ["doc_id", "item_id", "shift"]
+    occurrence = ["doc", "item", "shift"]
     values = pairs.where(F.size("slots") > 0).select(*occurrence, F.explode(F.arrays_zip("slots", "own")).alias("v")).groupBy(
         *occurrence, "v.slots").agg((F.min("v.own") == F.max("v.own")).alias("fits"))
     chance = values.groupBy(occurrence).agg(F.avg(F.col("fits").cast("double")).alias("fitting")).where("fitting <= 0.5")
     # Templates and plain words are counted apart; either can tell.
     literal = (F.col("plain") > 0).alias("literal")
-    counts = pairs.join(chance, occurrence, "left_anti").groupBy("doc_id", "item_id", literal).agg(
+    counts = pairs.join(chance, occurrence, "left_anti").groupBy("doc", "item", literal).agg(
         F.count_distinct("window").alias("n_windows"))
-    sizes = questions.groupBy(F.col("id").alias("item_id"), literal).agg(
+    sizes = questions.groupBy(F.col("id").alias("item"), literal).agg(
         F.least(F.ceil(F.count_distinct("window") / 2), F.lit(LEAST_WINDOWS)).alias("needed"))
-    return (counts.join(sizes, ["item_id", "literal"]).where("n_windows >= needed")
+    return (counts.join(sizes, ["item", "literal"]).where("n_windows >= needed")
+            .groupBy("doc", "item").agg(F.max("n_windows").alias("n_windows")))
+
+
+def contaminated_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``doc_id, item_id, n_windows`` for every document and the question it holds.
+
+    ``documents`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``; other
+    columns are not read. Rows with a null id or text are not reported, repeated
+    rows count once. A question below ten words is found where it stands word for
+    word, so a single common word as a question matches many documents.
+    """
+    docs, items = _texts(documents, "doc_id"), _texts(benchmark, "item_id")
+    return (_held_questions(docs, items)
+            .join(docs.where("doc_id is not null").select(F.col("id").alias("doc"), "doc_id"), "doc")
+            .join(items.where("item_id is not null").select(F.col("id").alias("item"), "item_id"), "item")
             .groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows")))
 
 
+def without_questions(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents``, with or without an id, that hold no question of ``benchmark``."""
+    held = _held_questions(_texts(documents, "doc_id"), _texts(benchmark, "item_id")).select(F.col("doc").alias("_row")).distinct()
+    return documents.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), "text")).join(
+        held, "_row", "left_anti").drop("_row")
+
+
 def find_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of ``documents`` that hold questions of the table ``benchmark``."""
     return contaminated_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -15,3 +15,11 @@ def test_near_duplicates_by_row(spark):
     assert left.columns == docs.columns and len(long) == 1
     assert found == sorted([(0, "one text"), (0, "another text"), (0, long[0]), (5, "first of five"), (5, "One text of its own"),
                             (7, "same"), (8, ""), (9, "")], key=str)
+
+
+def test_benchmark_leaks_by_row(spark, tmp_path):
+    question = "how many of the old boats in the harbour were painted blue before the storm came"
+    spark.createDataFrame([(1, question)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"Well, {question}?"), (None, "clean"), (None, None), (3, question), (3, "clean too")]
+    left = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted((tuple(r) for r in left.collect()), key=str) == sorted([(None, "clean"), (None, None), (3, "clean too")], key=str)
