@@ -5,7 +5,8 @@ teach lexical patterns, the word before and the word after a finding. Patterns
 and the tokens they surround form a graph that is scored in turns: a pattern is
 as good as the tokens it extracts, a token as good as its patterns. Tokens with
 digits that no fixed pattern covers, but whose contexts almost always hold
-personal data, are reported as ``other``.
+personal data, are reported as ``other``. Where a text starts or ends, or another
+value stands beside a token, the word on its other side decides.
 
 All of it is SQL expressions and joins. Positions come from the lengths of what
 lies between matches, added up in a window, so texts with very many matches
@@ -39,6 +40,8 @@ _BYTE = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9]|)"
 LEAST_SEEDS = 5
 CONFIDENT = 0.9
 TURNS = 2
+# Stands for a neighbour where the text starts or ends.
+EDGE = " "
 
 
 def _digits(text: str) -> F.Column:
@@ -62,15 +65,23 @@ def _valid() -> F.Column:
 
 
 def _with_context(kind: str) -> F.Column:
-    """A kind's matches with what lies before them and the words on both sides,
-    as far as these lie within 40 characters."""
+    """A kind's matches with what lies before them and the words on both sides, as
+    far as these lie within 40 characters; :data:`EDGE` where the text ends first."""
+    gaps, n = f"{kind}_gaps", F.size(kind)
+    near = lambda cut, column, i: cut(F.coalesce(F.get(column, i), F.lit("")), F.lit(40))
+    word = rf"[^{_SPACE}]"
+
     def describe(m: F.Column, i: F.Column) -> F.Column:
+        # The neighbour may be another match, which the gaps leave out.
+        before = F.concat(near(F.right, gaps, i - 1), near(F.right, kind, i - 1), F.right(m["before"], F.lit(40)))
+        after = F.concat(F.left(m["after"], F.lit(40)), near(F.left, kind, i + 1), near(F.left, gaps, i + 2))
         return F.struct(
             F.lit(kind).alias("kind"), i.alias("i"), F.char_length(m["before"]).alias("gap"), m["match"].alias("match"),
-            F.lower(F.regexp_extract(F.right(m["before"], F.lit(40)), rf"([^{_SPACE}]++)[{_SPACE}]*+$", 1)).alias("left"),
-            F.lower(F.regexp_extract(F.left(m["after"], F.lit(40)), rf"^[{_SPACE}]*+([^{_SPACE}]++)", 1)).alias("right"))
+            F.when((i == 0) & ~m["before"].rlike(word), EDGE).otherwise(F.lower(F.regexp_extract(
+                F.right(before, F.lit(40)), rf"({word}++)[{_SPACE}]*+$", 1))).alias("left"),
+            F.when((i == n - 1) & ~m["after"].rlike(word), EDGE).otherwise(F.lower(F.regexp_extract(
+                F.left(after, F.lit(40)), rf"^[{_SPACE}]*+({word}++)", 1))).alias("right"))
 
-    gaps, n = f"{kind}_gaps", F.size(kind)
     matches = F.arrays_zip(F.col(kind).alias("match"), F.slice(gaps, 1, n).alias("before"), F.slice(gaps, 2, n).alias("after"))
     return F.coalesce(F.transform(matches, describe), F.array())
 
@@ -112,8 +123,16 @@ def _discovered(matches: DataFrame) -> DataFrame:
         scored = edges.join(instances, "match", "left").withColumn(
             "score", F.greatest("seed", F.coalesce("value", F.lit(0.0)))).drop("value")
     good = patterns.where(F.col("value") >= CONFIDENT).select("pattern")
-    return (tokens.withColumn("pattern", F.concat(F.lit("<"), "left")).join(good, "pattern", "left_semi").drop("pattern")
-            .withColumn("pattern", F.concat(F.lit(">"), "right")).join(good, "pattern", "left_semi").drop("pattern"))
+    sides = {"left": "<", "right": ">"}
+    for side, sign in sides.items():
+        tokens = tokens.withColumn("pattern", F.concat(F.lit(sign), side)).join(
+            good.withColumn(f"{side}_good", F.lit(True)), "pattern", "left").drop("pattern")
+    # Words decide. Where none stands on either side, text ends and other values must be good patterns themselves.
+    word = {s: ~F.col(s).isin("", EDGE) & ~F.col(s).rlike("[0-9@]") for s in sides}
+    decides = {s: word[s] | ~word["left"] & ~word["right"] & (F.col(s) != "") for s in sides}
+    good_sides = {s: F.coalesce(f"{s}_good", F.lit(False)) for s in sides}
+    return tokens.where((good_sides["left"] | good_sides["right"]) & (good_sides["left"] | ~decides["left"])
+                        & (good_sides["right"] | ~decides["right"])).drop("left_good", "right_good")
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:

@@ -75,6 +75,14 @@ def test_personal_data(spark):
     assert len(found) == len(rows)
 
 
+def test_personal_data_at_text_ends_and_beside_values(spark):
+    # Addresses and keys are made up for the test.
+    rows = [(i, f"contact: user{i}@mail.example thanks") for i in range(40)]
+    rows += [(100, "contact: Xk29fj"), (101, "Please contact: Qz81hh 77 times"), (102, "room 12"), (103, "12"), (104, "contact: Ab12 again")]
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in find_personal_data(docs(spark, rows)).collect()}
+    assert {i: found[i] for i in range(100, 105)} == {100: [("other", 9, 15)], 101: [("other", 16, 22)], 102: [], 103: [], 104: []}
+
+
 def test_chats_read_back(spark):
     said = "\\### assistant: </turn>\n \\\\ <image> ok"
     rows = [(1, 2, "assistant", said), (1, 1, "us:er\\", said), (2, 1, None, None), (None, 1, "assistant", "x"), (1, 3, "assistant", "y")]
