@@ -7,10 +7,13 @@
    in memory, for all vectors of a batch at once.
 3. Each vector enters its nearest list, and also those that are hardly farther:
    vectors at a boundary are found from either side.
-4. A query reads its nearest lists. How many is measured: sampled queries are
-   compared with all vectors, and as many lists are read as hold the wanted
-   share of their true neighbours. Scores are exact inner products of the
-   original vectors.
+4. A query reads all lists whose centroid is hardly farther than its nearest one.
+   The ratio of distances that still counts is measured: sampled queries are
+   compared with all vectors, and it is the smallest one that reaches the wanted
+   share of their true neighbours. Queries between clusters read more lists than
+   others. Scores are exact inner products of the original vectors.
+5. The nearest lists are read first. From the others only scores count that beat
+   the ``k``-th best so far.
 
 Lists and their queries are cut into blocks, so a list of any size is spread
 over tasks and no list is ever capped.
@@ -20,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +36,13 @@ from sparkyard.sources.tables import read_table
 
 # Vectors that the centroids are fitted on, at most.
 SAMPLE = 20_000
-LIST_SIZE, MOST_LISTS = 256, 2048
+# Lists hold about so many vectors; from ``LISTS`` lists on, their size grows with their number.
+LIST_SIZE, LISTS = 256, 2048
 COPIES, BOUNDARY = 3, 1.05
 # Share of the true neighbours that the lists read must hold, measured on so many queries.
 RECALL, TRIALS = 0.95, 256
-LEAST_PROBES = 8
+# Lists of each query that are read before the others.
+READ_FIRST = 2
 LINKS, BEAM = 24, 96
 BLOCK = 2048
 
@@ -69,7 +75,8 @@ class CentroidGraph:
     def build(cls, centres: np.ndarray) -> CentroidGraph:
         n = len(centres)
         squares = (centres**2).sum(1)
-        near = np.argsort(squares[:, None] + squares - 2 * centres @ centres.T, axis=1)[:, 1:LINKS + 1]
+        near = np.concatenate([np.argsort(squares - 2 * centres[i:i + 512] @ centres.T, axis=1)[:, 1:LINKS + 1]
+                               for i in range(0, n, 512)])
         # A few far links let the search leave a local group.
         far = np.random.default_rng(1).integers(0, n, (n, min(n, 4)))
         return cls(centres, np.concatenate([near, far], axis=1))
@@ -78,10 +85,6 @@ class CentroidGraph:
         """For every row of ``x`` the ``k`` nearest centroids found, and their distances."""
         n, rows = len(self.centres), np.arange(len(x))[:, None]
         squares = (self.centres**2).sum(1)
-        if k > BEAM // 2:  # a walk to so many centroids takes longer than comparing them all
-            every = squares - 2 * x @ self.centres.T
-            order = np.argsort(every, axis=1)[:, :k]
-            return order, np.sqrt(np.maximum(every[rows, order] + (x**2).sum(1)[:, None], 0))
 
         def distance(at: np.ndarray) -> np.ndarray:
             return squares[at] - 2 * np.einsum("ijk,ik->ij", self.centres[at], x)
@@ -110,6 +113,19 @@ class CentroidGraph:
         order = np.argsort(far, axis=1)[:, :k]
         return beam[rows, order], np.sqrt(np.maximum(far[rows, order] + (x**2).sum(1)[:, None], 0))
 
+    def within(self, x: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All centroids found at most ``ratio`` times as far from a row of ``x`` as its
+        nearest one: the row, the centroid, and its place among the row's."""
+        n, k, left, out = len(self.centres), 16, np.arange(len(x)), []
+        while len(left):
+            lists, far = self.nearest(x[left], min(k, n))
+            near = far <= ratio * far[:, :1]
+            done = ~near[:, -1] | (k >= n)
+            row, place = np.nonzero(near & done[:, None])
+            out.append((left[row], lists[row, place], place))
+            left, k = left[~done], 2 * k
+        return tuple(np.concatenate(c) for c in zip(*out, strict=True)) if out else (left, left, left)
+
 
 def _matrix(table: pa.Table | pa.RecordBatch) -> np.ndarray:
     values = table.column("vector")
@@ -123,14 +139,16 @@ def _levelled(x: np.ndarray, norm: float) -> np.ndarray:
     return np.append(x, np.sqrt(np.maximum(norm**2 - (x**2).sum(1), 0))[:, None], axis=1)
 
 
-def _best(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int
+def _best(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, least: np.ndarray, k: int
           ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each query with its ``k`` best vectors and their scores, if they reach its ``least``."""
     rough = queries @ vectors.T
     for i, own in enumerate(query_ids):
         scores = np.where(ids == own, -np.inf, rough[i])
-        edge = np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) > k else -np.inf
+        edge = max(np.partition(scores, len(scores) - k)[len(scores) - k] if len(scores) > k else -np.inf, least[i])
         close = np.flatnonzero((scores >= edge - 1e-9 * (1 + abs(edge) if np.isfinite(edge) else 0)) & (ids != own))
         exact = (vectors[close] * queries[i]).sum(1)  # the same sum for equal vectors, wherever they lie
+        close, exact = close[exact >= least[i]], exact[exact >= least[i]]
         order = np.lexsort((ids[close], -exact))[:k]
         yield own, ids[close][order], exact[order]
 
@@ -156,18 +174,19 @@ def _true_neighbours(rows: DataFrame, queries: np.ndarray, query_ids: np.ndarray
             .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("trial", "vec_id"))
 
 
-def _lists_to_read(rows: DataFrame, postings: DataFrame, queries: DataFrame, graph: CentroidGraph, k: int) -> int:
-    """How many of its nearest lists a query has to read to find the share ``RECALL`` of its neighbours."""
+def _ratio_to_read(rows: DataFrame, postings: DataFrame, queries: DataFrame, graph: CentroidGraph, k: int) -> float:
+    """How much farther than its nearest list a query has to read to find the share ``RECALL`` of its neighbours."""
     sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(TRIALS).toArrow()
     if not sample.num_rows:
-        return LEAST_PROBES
+        return 1.0
     x = _matrix(sample)
-    nearest, _ = graph.nearest(np.append(x, np.zeros((len(x), 1)), axis=1), len(graph.centres))
-    place = np.argsort(nearest, axis=1)
     held = _true_neighbours(rows, x, column(sample, "vec_id"), k).join(postings, "vec_id").toPandas()
-    held["needed"] = place[held["trial"], held["list"]] + 1
-    needed = np.sort(held.groupby(["trial", "vec_id"])["needed"].min().to_numpy())
-    return max(LEAST_PROBES, int(needed[int(np.ceil(RECALL * len(needed))) - 1])) if len(needed) else LEAST_PROBES
+    wide = np.append(x, np.zeros((len(x), 1)), axis=1)
+    far = np.sqrt(np.maximum((wide**2).sum(1)[:, None] + (graph.centres**2).sum(1) - 2 * wide @ graph.centres.T, 0))
+    far /= np.maximum(far.min(1, keepdims=True), 1e-12)
+    held["ratio"] = far[held["trial"], held["list"]]
+    needed = np.sort(held.groupby(["trial", "vec_id"])["ratio"].min().to_numpy())
+    return float(needed[int(np.ceil(RECALL * len(needed))) - 1]) * (1 + 1e-9) if len(needed) else 1.0
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -193,28 +212,31 @@ def nearest_neighbours(embeddings: DataFrame, queries: F.Column, k: int = 20) ->
     rows = stored(usable_vectors(embeddings).distinct(), "vectors")
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
     n, longest = rows.agg(F.count("*"), F.max(norm)).first()
-    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()
-    n_lists = max(1, min(MOST_LISTS, n // LIST_SIZE))
+    n_lists = max(1, min(n // LIST_SIZE, max(LISTS, isqrt(n))))
+    sample = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(SAMPLE, 8 * n_lists)).toArrow()
     graph = CentroidGraph.build(balanced_centroids(_levelled(_matrix(sample), longest), n_lists)) if n else None
 
-    def place(most: int, level: bool):
+    def place(ratio: float | None):
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for whole in batches:
                 for i in range(0, whole.num_rows, 512):
                     batch = whole.slice(i, 512)
                     x = _matrix(batch)
-                    x = _levelled(x, longest) if level else np.append(x, np.zeros((len(x), 1)), axis=1)
-                    lists, far = graph.nearest(x, most)
-                    row, at = np.nonzero(far <= BOUNDARY * far[:, :1] if level else np.ones(far.shape, bool))
+                    if ratio is None:
+                        lists, far = graph.nearest(_levelled(x, longest), COPIES)
+                        row, at = np.nonzero(far <= BOUNDARY * far[:, :1])
+                        lists = lists[row, at]
+                    else:
+                        row, lists, at = graph.within(np.append(x, np.zeros((len(x), 1)), axis=1), ratio)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(column(batch, "vec_id")[row]), pa.array(lists[row, at].astype(np.int32))],
-                        ["vec_id", "list"])
+                        [pa.array(column(batch, "vec_id")[row]), pa.array(lists.astype(np.int32)), pa.array(at.astype(np.int32))],
+                        ["vec_id", "list", "place"])
         return run
 
-    places = "vec_id long, list int"
-    postings = stored(rows.mapInArrow(place(COPIES, True), places), "postings")
-    n_read = _lists_to_read(rows, postings, rows.where(queries), graph, k) if n_lists > LEAST_PROBES else n_lists
-    probes = stored(rows.where(queries).mapInArrow(place(n_read, False), places), "probes")
+    places = "vec_id long, list int, place int"
+    postings = stored(rows.mapInArrow(place(None), places).drop("place"), "postings")
+    ratio = _ratio_to_read(rows, postings, rows.where(queries), graph, k) if n_lists > 1 else 1.0
+    probes = stored(rows.where(queries).mapInArrow(place(ratio), places).withColumn("least", F.lit(float("-inf"))), "probes")
 
     def found_in(probes: DataFrame) -> DataFrame:
         def blocks(df: DataFrame, name: str) -> DataFrame:
@@ -223,35 +245,41 @@ def nearest_neighbours(embeddings: DataFrame, queries: F.Column, k: int = 20) ->
         sizes = blocks(postings, "v").join(blocks(probes, "q"), "list")
         own = lambda n: F.pmod(F.xxhash64("vec_id"), F.col(n)).cast("int")
         every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-        sides = (postings.join(sizes, "list").select("vec_id", "list", own("v").alias("v"), every("q").alias("q"), F.lit(False).alias("asks"))
+        sides = (postings.join(sizes, "list").select("vec_id", "list", own("v").alias("v"), every("q").alias("q"), F.lit(False).alias("asks"), F.lit(0.0).alias("least"))
                  .unionByName(probes.join(sizes, "list").select(
-                     "vec_id", "list", every("v").alias("v"), own("q").alias("q"), F.lit(True).alias("asks"))))
+                     "vec_id", "list", every("v").alias("v"), own("q").alias("q"), F.lit(True).alias("asks"), "least")))
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table, starts in whole_groups(batches, ["list", "v", "q"]):
-                ids, asks, x = column(table, "vec_id"), column(table, "asks"), _matrix(table)
+                ids, asks, least, x = (*(column(table, c) for c in ("vec_id", "asks", "least")), _matrix(table))
                 for i, j in zip(starts[:-1], starts[1:], strict=True):
                     held, asking = i + np.flatnonzero(~asks[i:j]), i + np.flatnonzero(asks[i:j])
                     if not len(held) or not len(asking):
                         continue
-                    best = list(_best(x[held], ids[held], x[asking], ids[asking], k))
+                    best = list(_best(x[held], ids[held], x[asking], ids[asking], least[asking], k))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.repeat([b[0] for b in best], [len(b[1]) for b in best])),
                          pa.array(np.concatenate([b[1] for b in best])), pa.array(np.concatenate([b[2] for b in best]))],
                         ["query_id", "vec_id", "score"])
 
         return (sides.join(rows, "vec_id").repartition("list", "v", "q").sortWithinPartitions("list", "v", "q")
-                .select("list", "v", "q", "vec_id", "asks", "vector")
-                .mapInArrow(search, "query_id long, vec_id long, score double").dropDuplicates(["query_id", "vec_id"]))
+                .select("list", "v", "q", "vec_id", "asks", "least", "vector")
+                .mapInArrow(search, "query_id long, vec_id long, score double"))
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = lambda df: df.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    found = stored(ranked(found_in(probes)), "neighbours")
+    ranked = lambda df: (df.dropDuplicates(["query_id", "vec_id"]).withColumn("rank", F.row_number().over(order))
+                         .where(F.col("rank") <= k))
+    found = stored(ranked(found_in(probes.where(F.col("place") < READ_FIRST))), "nearest")
+    if n_lists > READ_FIRST:
+        reached = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("reached"))
+        others = probes.where(F.col("place") >= READ_FIRST).join(reached, "vec_id", "left").withColumn(
+            "least", F.coalesce("reached", "least"))
+        found = stored(ranked(found.drop("rank").unionByName(found_in(others))), "neighbours")
     # Queries whose lists hold too few rows read all lists.
     short = probes.select("vec_id").distinct().join(
         found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= min(k, n - 1)), "vec_id", "left_anti")
     if n_lists > 1 and not short.isEmpty():
-        again = short.select("vec_id", F.explode(F.sequence(F.lit(0), F.lit(n_lists - 1))).alias("list"))
+        again = short.select("vec_id", F.explode(F.sequence(F.lit(0), F.lit(n_lists - 1))).alias("list"), F.lit(float("-inf")).alias("least"))
         found = found.join(short.withColumnRenamed("vec_id", "query_id"), "query_id", "left_anti").unionByName(
             ranked(found_in(again)))
     return found.select("query_id", "rank", "vec_id", "score")

@@ -40,3 +40,15 @@ def test_recall_with_many_lists(spark, monkeypatch):
     found = nearest_neighbours(table, F.col("vec_id") % 20 == 0, 20).toPandas().groupby("query_id")["vec_id"]
     hits = sum(len(set(np.argsort(-(x @ x[q]))[1:21]) & set(own)) for q, own in found)
     assert len(found) == 300 and hits >= 0.9 * 300 * 20
+
+
+def test_queries_read_as_many_lists_as_lie_near():
+    rng = np.random.default_rng(2)
+    centres = np.concatenate([rng.normal(size=(100, 8)) + 9, rng.normal(size=(100, 8)) * 0.1 - 9])
+    graph = neighbours.CentroidGraph.build(centres)
+    x = np.array([centres[3] + 0.1, centres[:100].mean(0), centres[100:].mean(0)])
+    row, lists, place = graph.within(x, 1.5)
+    far = np.sqrt(((x[:, None] - centres) ** 2).sum(2))
+    want = far <= 1.5 * far.min(1, keepdims=True)
+    assert len(set(want.sum(1))) == 3 and np.bincount(row).tolist() == want.sum(1).tolist()
+    assert want[row, lists].all() and place[row == 0].tolist() == list(range(want[0].sum()))
