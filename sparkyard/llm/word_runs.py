@@ -12,7 +12,8 @@ and the same backwards; both together give the run.
 Long texts are cut into overlapping tiles that grow with the octave, so the work
 for all octaves is spread over tasks and stays near-linear. A tile only sees a
 fragment of a run that leaves it. Fragments are shuffled by document and period
-and stitched where they overlap.
+and stitched where they overlap. Other texts are a single tile, solved where they
+are read.
 
 Words are told apart by 64-bit hashes.
 """
@@ -26,16 +27,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkyard.llm.groups import column
 from sparkyard.llm.words import byte_runs, mix, powers, span_hashes, word_spans
 
 LEAST_WORDS, LEAST_PERIODS = 24, 3
-# Words in the core of the smallest tiles; texts of at most so many bytes are a single tile.
-TILE = 1 << 18
+# Words in the core of the smallest tiles; texts of up to four times as many bytes are a single tile.
+TILE = 1 << 14
 # Words from a boundary that must agree before its Z-function is evaluated.
 GLANCE = 8
 
 FRAGMENTS = "document long, period long, start long, end long"
+RUNS = "array<struct<start: long, period: long, end: long>>"
+COLLAPSED = f"doc_id long, runs {RUNS}, collapsed string"
 
 
 def _agreeing(sums: np.ndarray, inverse: np.ndarray, a: np.ndarray, b: np.ndarray, most: np.ndarray, step: int) -> np.ndarray:
@@ -85,16 +87,30 @@ def periodic_stretches(words: np.ndarray, least: int, most: int) -> tuple[np.nda
     return found[:, 0], found[:, 1], found[:, 2]
 
 
-def _fragments(document: np.ndarray, runs: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-    start, end, period = runs
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (document, period, start, end)],
-                                      ["document", "period", "start", "end"])
+def _without_repeats(data: np.ndarray, spans: tuple[np.ndarray, ...], text: np.ndarray, start: np.ndarray,
+                     period: np.ndarray, end: np.ndarray) -> pa.Array:
+    """Each text without the words that a run holds after its first period, and with
+    one space between all others; ``text`` is the number of each run's text."""
+    starts, ends, firsts = spans
+    change = np.zeros(len(starts) + 1, np.int64)
+    np.add.at(change, firsts[text] + start + period, 1)
+    np.add.at(change, firsts[text] + end, -1)
+    kept = np.cumsum(change)[:-1] == 0
+    before = np.append(0, np.cumsum(kept))[firsts]
+    # Each kept word with the byte after it, which becomes a space.
+    sizes = ends[kept] - starts[kept] + 1
+    bounds = np.append(0, np.cumsum(sizes))
+    source = np.arange(bounds[-1]) + np.repeat(starts[kept] - bounds[:-1], sizes)
+    out = np.append(data, np.uint8(32))[source]
+    out[bounds[1:] - 1] = 32
+    cuts = bounds[before]
+    last = cuts[1:] - (before[1:] > before[:-1])
+    return pa.array([out[i:j].tobytes() for i, j in zip(cuts[:-1], last, strict=True)], pa.binary()).cast(pa.string())
 
 
 def _solve_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All runs of whole texts, many at a time."""
+    """Runs and collapsed texts of whole texts, many at a time."""
     for batch in batches:
-        documents = column(batch, "document")
         for row, data, offsets in byte_runs(batch.column("text")):
             starts, ends, firsts = word_spans(data, offsets)
             counts = np.diff(firsts)
@@ -102,10 +118,16 @@ def _solve_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = np.arange(len(starts)) + np.repeat(np.arange(len(counts)), counts)
             words = mix(np.arange(len(starts) + len(counts), dtype=np.uint64) + np.uint64(1 << 62))
             words[place] = span_hashes(data, starts, ends)
-            runs = periodic_stretches(words, 1, len(words))
+            start, end, period = periodic_stretches(words, 1, len(words))
             first = firsts[:-1] + np.arange(len(counts))
-            text = np.searchsorted(first, runs[0], "right") - 1
-            yield _fragments(documents[row + text], (runs[0] - first[text], runs[1] - first[text], runs[2]))
+            text = np.searchsorted(first, start, "right") - 1
+            order = np.lexsort((period, start, text))
+            text, start, end, period = (x[order] for x in (text, start - first[text], end - first[text], period))
+            runs = pa.StructArray.from_arrays([pa.array(x) for x in (start, period, end)], ["start", "period", "end"])
+            lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(counts) + 1)), pa.int32()), runs)
+            collapsed = _without_repeats(data, (starts, ends, firsts), text, start, period, end)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(counts)), lists, collapsed],
+                                             ["doc_id", "runs", "collapsed"])
 
 
 def _cut_tiles(tile: int):
@@ -132,8 +154,10 @@ def _cut_tiles(tile: int):
 def _solve_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for document, first, least, most, words in zip(*batch.columns, strict=True):
-            runs = periodic_stretches(np.frombuffer(words.as_buffer(), np.uint64), least.as_py(), most.as_py())
-            yield _fragments(np.full(len(runs[0]), document.as_py()), (runs[0] + first.as_py(), runs[1] + first.as_py(), runs[2]))
+            start, end, period = periodic_stretches(np.frombuffer(words.as_buffer(), np.uint64), least.as_py(), most.as_py())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (np.full(len(start), document.as_py()), period, start + first.as_py(), end + first.as_py())],
+                ["document", "period", "start", "end"])
 
 
 def _stitched(fragments: DataFrame) -> DataFrame:
@@ -148,67 +172,38 @@ def _stitched(fragments: DataFrame) -> DataFrame:
     return whole.groupBy("document", "start", "end").agg(F.min("period").alias("period"))
 
 
-def document_key() -> F.Column:
-    """Identity of a row; equal rows share it and their runs."""
-    return F.xxhash64(F.col("doc_id").cast("long"), "text")
-
-
-def word_runs(documents: DataFrame, tile: int = TILE) -> DataFrame:
-    """``document, start, end, period`` of every run in the column ``text``, places
-    counted in words from 0, ``end`` exclusive; ``document`` is the row's
-    :func:`document_key`. Null, empty and short texts have no runs."""
-    texts = documents.select(document_key().alias("document"), "text")
-    long = F.octet_length("text") > tile
-    tiles = texts.where(long).dropDuplicates(["document"]).mapInArrow(
-        _cut_tiles(tile), "document long, first long, least long, most long, words binary")
-    fragments = texts.where(~long).mapInArrow(_solve_texts, FRAGMENTS).unionByName(
-        tiles.repartition("document", "first", "least").mapInArrow(_solve_tiles, FRAGMENTS))
-    return _stitched(fragments)
-
-
-def _collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_collapsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Collapsed texts for runs that are known already."""
     for batch in batches:
         for row, data, offsets in byte_runs(batch.column("text")):
-            starts, ends, firsts = word_spans(data, offsets)
             runs = batch.column("runs").slice(row, len(offsets) - 1)
-            counts = runs.value_lengths().to_numpy()
-            flat = runs.flatten()
-            start, end, period = (flat.field(k).to_numpy() for k in ("start", "end", "period"))
-            base = np.repeat(firsts[:-1], counts)
-            change = np.zeros(len(starts) + 1, np.int64)
-            np.add.at(change, base + start + period, 1)
-            np.add.at(change, base + end, -1)
-            kept = np.cumsum(change)[:-1] == 0
-            before = np.append(0, np.cumsum(kept))[firsts]
-            # Each kept word and one space after it, except at the end of a text.
-            sizes = ends[kept] - starts[kept] + 1
-            bounds = np.append(0, np.cumsum(sizes))
-            from_ = np.arange(bounds[-1]) + np.repeat(starts[kept] - bounds[:-1], sizes)
-            out = np.append(data, np.uint8(32))[np.minimum(from_, len(data))]
-            out[bounds[1:] - 1] = 32
-            cuts = bounds[before]
-            last = np.where(before[1:] > before[:-1], cuts[1:] - 1, cuts[1:])
-            texts = pa.array([out[i:j].tobytes() for i, j in zip(cuts[:-1], last, strict=True)], pa.binary()).cast(pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(counts)), runs, texts],
-                                             ["doc_id", "runs", "collapsed"])
+            text = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
+            start, period, end = (runs.flatten().field(k).to_numpy() for k in range(3))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").slice(row, len(runs)), runs,
+                 _without_repeats(data, word_spans(data, offsets), text, start, period, end)], ["doc_id", "runs", "collapsed"])
 
 
 def collapse_runs(documents: DataFrame, tile: int = TILE) -> DataFrame:
     """``doc_id, runs, collapsed`` for every row of ``documents``.
 
-    ``runs`` lists :func:`word_runs` as ``start, period, end`` in this order.
-    ``collapsed`` keeps only the first period of each run: all words that no run
-    holds after its first ``period`` words, with one space between them. Only
-    ``doc_id`` and ``text`` are read. Null and blank texts collapse to an empty one;
-    repeated rows all come back.
+    ``runs`` lists every run as ``start, period, end`` in this order, places counted in
+    words from 0, ``end`` exclusive. ``collapsed`` keeps only the first period of each
+    run: all words that no run holds after its first ``period`` words, with one space
+    between them. Only ``doc_id`` and ``text`` are read. Null and blank texts have no
+    runs and collapse to an empty text; repeated rows all come back.
     """
-    found = word_runs(documents, tile).groupBy(F.col("document").alias("_document")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "period", "end"))).alias("runs"))
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", document_key().alias("_key"))
-    schema = "doc_id long, runs array<struct<start: long, period: long, end: long>>, collapsed string"
-    none = F.array().cast("array<struct<start: long, period: long, end: long>>")
-    return (rows.join(found, F.col("_key") == F.col("_document"), "left")
-            .select("doc_id", "text", F.coalesce("runs", none).alias("runs")).mapInArrow(_collapse, schema))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    long = F.octet_length("text") > 4 * tile
+    # Rows without a doc_id, or that share one, are told apart by their texts.
+    texts = rows.where(long).withColumn("document", F.xxhash64("doc_id", "text"))
+    tiles = texts.dropDuplicates(["document"]).select("document", "text").mapInArrow(
+        _cut_tiles(tile), "document long, first long, least long, most long, words binary")
+    found = _stitched(tiles.repartition("document", "first", "least").mapInArrow(_solve_tiles, FRAGMENTS)).groupBy(
+        "document").agg(F.sort_array(F.collect_list(F.struct("start", "period", "end"))).alias("runs"))
+    stitched = (texts.join(found, "document", "left")
+                .select("doc_id", "text", F.coalesce("runs", F.array().cast(RUNS)).alias("runs")).mapInArrow(_add_collapsed, COLLAPSED))
+    return rows.where(~long).mapInArrow(_solve_texts, COLLAPSED).unionByName(stitched)
 
 
 def run_digests(collapsed: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def texts():
     return out
 
 
-@pytest.mark.parametrize("tile", [1 << 18, 64, 256])
+@pytest.mark.parametrize("tile", [1 << 14, 64, 256])
 def test_runs_and_what_they_leave(spark, tile):
     rows = [*enumerate(texts()), (None, "z " * 30), (4, "z " * 500)]
     table = spark.createDataFrame([(i, t, 0, 0) for i, t in rows], "doc_id long, text string, runs long, document long")
