@@ -1,15 +1,15 @@
 """Corpus-wide removal of repeated lines, by bitmaps.
 
-Lines travel as hashes, never as text. The hashes are range-partitioned with a
-secondary sort by document and position, so that each document's first
-occurrence of a line streams out once; counts and the last document per line
-combine before they are shuffled again. Dropped lines are folded into bitmaps
-of 64 lines a word, and only these compact bitmaps go back to the texts.
+Lines travel as hashes, never as text. The hashes are range-partitioned and
+sorted by line, document and position, so that each document's first occurrence
+of a line streams out once; counts and the last document per line combine before
+they are shuffled again. Dropped lines are folded into bitmaps of 64 lines a
+word, and only these compact bitmaps go back to the texts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkyard.llm.storage import stored
@@ -17,7 +17,6 @@ from sparkyard.sources.tables import read_table
 
 LEAST_LENGTH = 20
 LEAST_DOCUMENTS = 3
-EDGE = r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -32,8 +31,8 @@ def line_bitmaps(documents: DataFrame) -> DataFrame:
         .where(F.char_length("value") >= LEAST_LENGTH)
         .select("document", "doc_id", "line", F.xxhash64("value").alias("key")), "lines")
     # Ranges of (key, document) split even a line that most documents share.
-    first = (lines.repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id", "line")
-             .groupBy("key", "doc_id").agg(F.min("line").alias("line")))
+    occurrence = F.row_number().over(Window.partitionBy("key", "doc_id").orderBy("line"))
+    first = lines.repartitionByRange("key", "doc_id").withColumn("occurrence", occurrence).where("occurrence = 1")
     holders = (first.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
                .where(F.col("n") >= LEAST_DOCUMENTS).select("key", "keeper"))
     dropped = lines.join(holders, "key").where("doc_id is null or doc_id < keeper")
