@@ -106,10 +106,15 @@ def _matches(documents: DataFrame) -> DataFrame:
 def _discovered(matches: DataFrame) -> DataFrame:
     """Matches of kind ``other`` whose contexts are those of personal data."""
     seeds = matches.where("kind <> 'other'")
-    tokens = matches.where("kind = 'other'")
-    covered = tokens.alias("t").join(seeds.select("document", F.col("start").alias("s"), F.col("end").alias("e")), "document").where(
-        "s < end and start < e").select("document", "start").distinct()
-    tokens = tokens.join(covered, ["document", "start"], "left_anti")
+    # A token is covered if a seed before it ends after its start, or the next seed starts before its end.
+    order = Window.partitionBy("document").orderBy
+    seed = F.col("kind") != "other"
+    ended = F.max(F.when(seed, F.col("end"))).over(order("start", F.col("kind") == "other").rowsBetween(Window.unboundedPreceding, 0))
+    next_start = F.min(F.when(seed, F.col("start"))).over(order(F.desc("start"), F.col("kind") == "other").rowsBetween(
+        Window.unboundedPreceding, 0))
+    tokens = (matches.withColumn("ended", ended).withColumn("next_start", next_start)
+              .where("kind = 'other' and coalesce(ended <= start, true) and coalesce(next_start >= end, true)")
+              .drop("ended", "next_start"))
     nodes = seeds.withColumn("seed", F.lit(1.0)).unionByName(tokens.withColumn("seed", F.lit(0.0)))
     edges = stored(nodes.select("match", "seed", F.explode(F.array(
         F.concat(F.lit("<"), "left"), F.concat(F.lit(">"), "right"))).alias("pattern")).where(F.length("pattern") > 1).groupBy(
