@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType
 
 from sparkyard.llm.groups import column
 from sparkyard.llm.words import byte_runs, mix, powers, prefix_hashes
@@ -137,15 +137,12 @@ class QualityModel:
         return np.tanh((features - self.centre) / self.spread @ w1 + b1) @ w2 + b2
 
     def add_score(self, documents: DataFrame, name: str = "score") -> DataFrame:
-        """``documents`` with the column ``name`` added; reads ``text``, where null is empty."""
-        schema = StructType([*documents.schema.fields, StructField(name, DoubleType())])
+        """``documents`` with the column ``name`` added or replaced; reads ``text``, where null is empty."""
+        @F.arrow_udf(DoubleType())
+        def score(texts: pa.Array) -> pa.Array:  # only texts go to Python, only numbers come back
+            return pa.array(_sigmoid(self.logits(pooled(texts, self.vectors)) / self.temperature))
 
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                found = _sigmoid(self.logits(pooled(batch.column("text"), self.vectors)) / self.temperature)
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, name])
-
-        return documents.mapInArrow(run, schema)
+        return documents.withColumn(name, score("text"))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -153,7 +150,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_network(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Weights of the two layers, by Adam on the class-balanced log loss."""
+    """Weights of the two layers, by Adam on the mean log loss."""
     rng = np.random.default_rng(0)
     p = [rng.normal(0, 1 / np.sqrt(x.shape[1]), (x.shape[1], HIDDEN)), np.zeros(HIDDEN),
          rng.normal(0, 1 / np.sqrt(HIDDEN), HIDDEN), np.zeros(1)]

@@ -74,6 +74,8 @@ def byte_runs(column: pa.Array | pa.ChunkedArray, run_bytes: int = RUN_BYTES
     Yields the first row's number, the run's bytes and each text's offsets in
     them (one more than texts).
     """
+    # Arrow keeps the memory of earlier batches; a reused worker would hold it through all later stages.
+    pa.default_memory_pool().release_unused()
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     column = column.cast(pa.large_binary()).fill_null(b"")
