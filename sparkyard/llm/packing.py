@@ -23,7 +23,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +34,7 @@ from tokenizers import Tokenizer
 from sparkyard.llm.groups import column, whole_groups
 from sparkyard.llm.storage import stored
 from sparkyard.llm.token_files import WordEncoder
-from sparkyard.llm.words import byte_runs
+from sparkyard.llm.words import byte_runs, kept_for_stage
 from sparkyard.sources.tables import read_table
 
 CAPACITY = 2048
@@ -49,7 +48,6 @@ PIECES = "piece_id long, doc_id long, piece int, start long, length long, ids_cr
 PLACES = f"{PIECES}, sequence_id long, offset long"
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> WordEncoder:
     return WordEncoder(Tokenizer.from_str(tokenizer_json))
 
@@ -64,7 +62,7 @@ def token_pieces(documents: DataFrame, tokenizer_json: str, end_id: int = 0, cap
     alone; repeated rows and rows without a ``doc_id`` are pieces like any others.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = kept_for_stage(_encoder, tokenizer_json)
         next_id = TaskContext.get().partitionId() << 33
         for batch in batches:
             for first, data, offsets in byte_runs(batch.column("text"), ENCODE_BYTES):

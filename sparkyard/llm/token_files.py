@@ -23,7 +23,6 @@ import struct
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -34,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sparkyard.llm.words import byte_runs, span_hashes, word_spans
+from sparkyard.llm.words import byte_runs, kept_for_stage, span_hashes, word_spans
 from sparkyard.session import fresh_folder
 from sparkyard.sources.tables import read_table
 
@@ -141,7 +140,6 @@ class WordEncoder:
         return [ids[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
-@lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str, by_word: bool) -> tuple[Callable[[np.ndarray, np.ndarray], list[np.ndarray]], int]:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     size = tokenizer.get_vocab_size()
@@ -173,7 +171,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_json: str, en
     spark = documents.sparkSession
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, vocabulary = _encoder(tokenizer_json, by_word)
+        encode, vocabulary = kept_for_stage(_encoder, tokenizer_json, by_word)
         kind = np.dtype("<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4")
         shard = TaskContext.get().partitionId()
         path = f"{folder}/tokens-{shard:05d}-{uuid.uuid4().hex[:12]}.bin"

@@ -7,11 +7,13 @@ Arrow string column, so no text is split in Python.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 SPACES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 # Texts are handled in runs of about this many bytes; a longer text is a run of its own.
@@ -67,6 +69,24 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * powers(len(data) + 1, inverse=True)[starts])
 
 
+_kept: dict[tuple, Any] = {}
+
+
+def _stage() -> int | None:
+    context = TaskContext.get()
+    return context.stageId() if context else None
+
+
+def kept_for_stage(make: Callable[..., Any], *args: Any) -> Any:
+    """``make(*args)``, remembered by this worker as long as it works on one stage.
+    Workers are used again for later stages, which need the memory."""
+    key = (_stage(), make, args)
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make(*args)
+    return _kept[key]
+
+
 def byte_runs(column: pa.Array | pa.ChunkedArray, run_bytes: int = RUN_BYTES
               ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cut a string column (null: empty) into runs of whole texts.
@@ -74,6 +94,8 @@ def byte_runs(column: pa.Array | pa.ChunkedArray, run_bytes: int = RUN_BYTES
     Yields the first row's number, the run's bytes and each text's offsets in
     them (one more than texts).
     """
+    if any(key[0] != _stage() for key in _kept):
+        _kept.clear()
     # Arrow keeps the memory of earlier batches; a reused worker would hold it through all later stages.
     pa.default_memory_pool().release_unused()
     if isinstance(column, pa.ChunkedArray):
