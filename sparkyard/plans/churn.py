@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sparkyard.functions.bands import age_band, premium_band, tenure_band
 from sparkyard.operators import quality
+from sparkyard.operators.running import in_ranges, with_running
 from sparkyard.sinks.maintenance import checked_unique, incremental_source, merge_upsert
 from sparkyard.sinks.store import TableStore
 from sparkyard.sources.tables import read_table
@@ -319,6 +320,29 @@ def churn_marts_build(spark: SparkSession, data_dir: str, store: TableStore | No
     return run_churn_warehouse(spark, ChurnInputs(spark, data_dir), store)["churn_metrics"]
 
 
+def build_survival_curve(churn: DataFrame) -> DataFrame:
+    """Kaplan-Meier estimate of the share of customers still insured after each
+    ``days_tenure`` at which someone left.
+
+    A current customer was only observed for ``days_tenure`` days, so they count as
+    at risk up to then and not as staying for good. Customers are combined to one
+    row per tenure first; running totals over tenures need no common partition.
+    """
+    left = F.count_if(F.col("churn") == 1)
+    tenures = (churn.distinct().where("churn is not null and days_tenure is not null")
+               .groupBy(F.col("days_tenure").cast("long").alias("days_tenure")).agg(F.count("*").alias("seen"), left.alias("churned")))
+    ranged = in_ranges(tenures, "days_tenure")
+    everyone = ranged.agg(F.sum("seen")).first()[0] or 0
+    at_risk = with_running(ranged, "days_tenure", F.col("seen"), "gone").withColumn(
+        "at_risk", F.lit(everyone) - F.col("gone") + F.col("seen"))
+    curve = with_running(at_risk, "days_tenure", 1 - F.col("churned") / F.col("at_risk"), "survival", F.product)
+    return curve.where("churned > 0").select("days_tenure", "at_risk", "churned", "survival")
+
+
+def churn_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_survival_curve(read_table(spark, data_dir, "autoinsurance_churn"))
+
+
 def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-fold churn probability for every labelled customer."""
     from sparkyard.operators.classify import out_of_fold_scores
@@ -438,3 +462,13 @@ CHECK_REPORT_SQL = "\nUNION ALL\n".join([
 ])
 
 CHURN_MARTS_BUILD_SQL = CHURN_METRICS_SQL
+
+CHURN_SURVIVAL_CURVE_SQL = """
+WITH t AS (SELECT days_tenure, count(*) AS seen, count(*) FILTER (WHERE churn = 1) AS churned
+           FROM (SELECT DISTINCT * FROM autoinsurance_churn) c
+           WHERE churn IS NOT NULL AND days_tenure IS NOT NULL GROUP BY days_tenure),
+r AS (SELECT *, CAST(sum(seen) OVER (ORDER BY days_tenure DESC) AS BIGINT) AS at_risk FROM t)
+SELECT days_tenure, at_risk, churned,
+       product(1 - churned / at_risk) OVER (ORDER BY days_tenure ROWS UNBOUNDED PRECEDING) AS survival
+FROM r QUALIFY churned > 0
+"""

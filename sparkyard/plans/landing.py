@@ -48,6 +48,29 @@ def line_count(spark: SparkSession, data_dir: str) -> DataFrame:
             .withColumn("records", F.col("lines") - 1))
 
 
+def build_delivery_manifest(lines: DataFrame) -> DataFrame:
+    """``file_path, feed, resend_of``: each file's feed (the folder after ``landing/``)
+    and the first file of that feed with the same content, if that is another one.
+
+    Files are compared by fingerprints: their number of lines and 128 bits summed
+    over hashes of line number and line, so that lines combine where they are
+    stored, in any order. A carriage return at the end of a line doesn't count.
+    """
+    text = F.when(F.endswith("line", F.lit("\r")), F.expr("left(line, char_length(line) - 1)")).otherwise(F.col("line"))
+    digest = F.sha2(F.concat(F.col("line_no").cast("string"), F.lit(":"), text), 256)
+    half = lambda first: F.conv(F.substring(digest, first, 15), 16, 10).cast("decimal(38,0)")
+    files = lines.groupBy("file_path").agg(
+        F.count("*").alias("n"), F.sum(half(1)).alias("high"), F.sum(half(16)).alias("low")).withColumn(
+        "feed", F.regexp_extract("file_path", "(?:^|/)landing/([^/]*)/", 1))
+    content = ["feed", "n", "high", "low"]
+    first = files.groupBy(*content).agg(F.min("file_path").alias("first"))
+    return files.join(first, content).select("file_path", "feed", F.when(F.col("first") != F.col("file_path"), F.col("first")).alias("resend_of"))
+
+
+def delivery_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_delivery_manifest(_lines(spark, data_dir))
+
+
 def load_feed(store: TableStore, lines: DataFrame, feed: str, fields: list[Field],
               table: str) -> tuple[DataFrame, DataFrame]:
     """Full refresh of ``table`` from every record of the feed's deliveries
@@ -207,3 +230,10 @@ bad AS (SELECT DISTINCT file_path FROM g WHERE NOT good)
 SELECT CAST(v[1] AS BIGINT) AS userId, v[2] AS sessionId, v[3] AS channel
 FROM g WHERE file_path NOT IN (SELECT file_path FROM bad)
 """
+
+DELIVERY_MANIFEST_SQL = r"""
+WITH f AS (SELECT file_path, regexp_extract(file_path, '(?:^|/)landing/([^/]*)/', 1) AS feed,
+                  list((line_no, CASE WHEN line LIKE '%' || chr(13) THEN left(line, length(line) - 1) ELSE line END) ORDER BY line_no) AS content
+           FROM landed_csv GROUP BY file_path)
+SELECT file_path, feed, nullif(min(file_path) OVER (PARTITION BY feed, content), file_path) AS resend_of FROM f
+"""

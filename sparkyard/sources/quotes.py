@@ -20,6 +20,9 @@ BAR_FIELDS = [("open", "1. open", "double"), ("high", "2. high", "double"),
 PAYLOAD_SCHEMA = (f"struct<`{SERIES_KEY}`: map<string, map<string, string>>, "
                   "`Note`: string, `Information`: string, `Error Message`: string>")
 
+# Casts alone would also take 5d or 5f, as Java writes numbers.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume"]
 
 
@@ -43,7 +46,7 @@ def quote_bars(payloads: DataFrame, fill_missing: float | None = None) -> DataFr
         number = text.try_cast("double")
         # whole numbers may be written as 1234.0 or 1.2E3; NaN and infinities aren't numbers
         v = number if dtype == "double" else text.try_cast("decimal(38,6)").try_cast(dtype)
-        v = F.when(F.abs(number) < float("inf"), v)
+        v = F.when(text.rlike(NUMBER) & (F.abs(number) < float("inf")), v)
         if fill_missing is not None:
             v = F.coalesce(v, F.lit(fill_missing).cast(dtype))
         values.append(v.alias(name))

@@ -70,17 +70,17 @@ def run_available(query: StreamingQuery) -> None:
 def start_termination_stream(spark: SparkSession, landing: str, store: TableStore, checkpoint: str,
                              available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Append the good termination records of each newly landed file to
-    ``termination`` (with the delivery's ``file_path``); bad records go to
-    ``termination_rejects``."""
+    ``termination`` (with ``file_path`` and ``line_no``); bad records go to
+    ``termination_rejects``. A delivery may land in several files."""
 
     def batch(lines: DataFrame, batch_id: int) -> None:
         parsed = parse_records(feed_lines(lines, "termination"), TERMINATION_FIELDS)
         good = parsed.where(F.col("_reason").isNull()).select(
-            "file_path", "individual_id", "acct_suspd_date")
+            "file_path", "line_no", "individual_id", "acct_suspd_date")
         _, rejects = good_and_rejects(parsed, TERMINATION_FIELDS)
         query = _query_id(spark, checkpoint)
-        _append_new(store, "termination_rejects", rejects, ["file_path"], query, batch_id)
-        _append_new(store, "termination", good, ["file_path"], query, batch_id)
+        _append_new(store, "termination_rejects", rejects, ["file_path", "line_no"], query, batch_id)
+        _append_new(store, "termination", good, ["file_path", "line_no"], query, batch_id)
 
     writer = _source(spark, landing, LINE_SCHEMA, max_files).writeStream.foreachBatch(batch) \
         .option("checkpointLocation", checkpoint)

@@ -48,7 +48,7 @@ def test_termination_stream_restart_adds_nothing(spark):
     for _ in range(3):
         ingest.run_available(ingest.start_termination_stream(spark, landing, store, ckpt))
     assert [tuple(r) for r in store.read("termination").collect()] == [
-        ("landing/termination/1/a.csv", 1, dt.date(2024, 1, 2))]
+        ("landing/termination/1/a.csv", 2, 1, dt.date(2024, 1, 2))]
     assert store.read("termination_rejects").count() == 1
 
 
@@ -63,3 +63,18 @@ def test_new_checkpoint_on_an_old_store(spark):
         ingest.run_available(ingest.start_termination_stream(spark, landing, store, fresh_folder(spark, "ckpt")))
     assert sorted(r.individual_id for r in store.read("termination").collect()) == [1, 2]
     assert store.read("termination_rejects").count() == 2
+
+
+def test_delivery_in_two_files_around_a_new_checkpoint(spark):
+    # A made-up delivery whose second half lands after the first run.
+    path = "landing/termination/2024-01-01/a.csv"
+    lines = spark.createDataFrame(
+        [(path, 1, "INDIVIDUAL_ID,ACCT_SUSPD_DATE"), (path, 2, "1,2022-01-01"), (path, 3, "n/a,2022-01-02"),
+         (path, 4, "1,2022-01-01"), (path, 5, "oops")], ingest.LINE_SCHEMA)
+    store, folder = TableStore.fresh(spark, "two-files"), fresh_folder(spark, "landing")
+    for half in ("line_no < 4", "line_no >= 4"):
+        lines.where(half).coalesce(1).write.mode("append").parquet(folder)
+        for _ in range(2):
+            ingest.run_available(ingest.start_termination_stream(spark, folder, store, fresh_folder(spark, "ckpt")))
+    assert sorted(r.line_no for r in store.read("termination").collect()) == [2, 4]
+    assert sorted(r.line_no for r in store.read("termination_rejects").collect()) == [3, 5]
