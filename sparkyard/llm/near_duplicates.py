@@ -4,7 +4,7 @@ A document's set holds its distinct five-word shingles (a shorter text is one
 shingle). Documents whose sets overlap by at least 75% (Jaccard) are linked,
 and each linked group keeps its smallest ``doc_id``.
 
-1. One pass over the texts gives every set a 128-bit identity, MinHash bands
+1. One pass over the texts gives every set a 64-bit identity, MinHash bands
    and an *odd sketch*: the MinHash samples folded into a bitmap in which each
    flips one bit. The share of differing bits of two sketches estimates high
    similarities closely. Equal sets become one node.
@@ -267,7 +267,8 @@ def _grouped(documents: DataFrame) -> DataFrame:
               .mapInArrow(_cross_components, "a long, b long").distinct()
               .join(tried, ["a", "b"], "left_anti"))
     across = stored(across, "pairs")
-    links = links.unionByName(_confirmed(across, sets))
+    # Stored first: a task that confirms links and contracts them too would keep two Python workers.
+    links = links.unionByName(stored(_confirmed(across, sets), "links"))
     roots = stored(connected_components(links), "roots")
 
     return signed.select("row", "doc_id", "n_shingles", "node").join(roots, "node", "left").withColumn(

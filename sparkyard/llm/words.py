@@ -111,6 +111,8 @@ def byte_runs(column: pa.Array | pa.ChunkedArray, run_bytes: int = RUN_BYTES
         last = min(max(last, first + 1), len(column))
         yield first, data[offsets[first]:offsets[last]], offsets[first:last + 1] - offsets[first]
         first = last
+    del column, offsets, data
+    pa.default_memory_pool().release_unused()
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
