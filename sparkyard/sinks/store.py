@@ -3,7 +3,7 @@
 Each table lives in ``<root>/<table>/``. Data is written to a new part folder
 first; only after Spark has committed that folder is a one-row entry added to
 the table's commit log (``_log``). A table's contents are the parts named by
-the log since its last ``replace``. So:
+the log since its last ``replace``, without those that a ``remove`` names. So:
 
 * a failed write adds no log entry and readers keep seeing the old contents;
 * a replace never overwrites a folder that is being read;
@@ -92,13 +92,15 @@ class TableStore:
     def _live(self, table: str) -> tuple[list, int]:
         entries = self._entries(table)
         next_seq = (entries[-1].seq + 1) if entries else 0
-        live: list = []
+        live: dict[str, _Entry] = {}
         for e in entries:
-            if e.action == "replace":
-                live = [e]
+            if e.action == "remove":
+                live.pop(e.part, None)
+            elif e.action == "replace":
+                live = {e.part: e}
             else:
-                live.append(e)
-        return live, next_seq
+                live[e.part] = e
+        return list(live.values()), next_seq
 
     # -- public API ------------------------------------------------------
     def exists(self, table: str) -> bool:
@@ -118,9 +120,32 @@ class TableStore:
         live = [e for e in live if tags is None or e.tag in tags]
         if not live:
             return None
-        schema = T.StructType.fromJson(json.loads(live[-1].schema_json))
-        parts = [e.part for e in live]
-        return self.spark.read.schema(schema).parquet(*parts)
+        return self.read_parts([e.part for e in live], T.StructType.fromJson(json.loads(live[-1].schema_json)))
+
+    def parts(self, table: str) -> list[str]:
+        """Folders that hold the current contents."""
+        return [e.part for e in self._live(table)[0]]
+
+    def read_parts(self, parts: list[str], schema: T.StructType) -> DataFrame:
+        """The rows of some of a table's :meth:`parts`; none without a part."""
+        return self.spark.read.schema(schema).parquet(*parts) if parts else self.spark.createDataFrame([], schema)
+
+    def swap(self, table: str, old: list[str], rows: DataFrame, column: str) -> None:
+        """Put ``rows`` in the place of the parts ``old``, in one commit. Every value of
+        ``column`` becomes a part of its own; the column itself isn't stored."""
+        _, seq = self._live(table)
+        part = self._new_part(table, seq)
+        # rebalancing gathers a value's rows in few files, but splits a large value over tasks
+        self.spark.sql(f"SELECT /*+ REBALANCE(`{column}`) */ * FROM {{rows}}", rows=rows).write.mode(
+            "errorifexists").partitionBy(column).parquet(part)
+        values = self.spark.read.schema(rows.schema).parquet(part).select(column).distinct().collect()
+        added = [f"{part}/{column}={v[0]}" for v in values]
+        if not added and set(old) == set(self.parts(table)):
+            added = [part]  # an empty table still exists
+        entries = [("remove", p) for p in old] + [("append", p) for p in added]
+        if entries:
+            self._commit_entries(table, [(seq + i, action, p, None) for i, (action, p) in enumerate(entries)],
+                                 rows.drop(column).schema)
 
     def replace(self, table: str, df: DataFrame, partition_by: list[str] | None = None,
                 tag: str | None = None) -> DataFrame:
@@ -154,10 +179,13 @@ class TableStore:
         live, _ = self._live(table)
         return T.StructType.fromJson(json.loads(live[-1].schema_json)) if live else None
 
+    def _new_part(self, table: str, seq: int) -> str:
+        return f"{self.root}/{table}/part-{seq:08d}-{uuid.uuid4().hex[:8]}"
+
     def _write(self, table: str, df: DataFrame, action: str,
                partition_by: list[str] | None, tag: str | None) -> DataFrame:
         _, seq = self._live(table)
-        part = f"{self.root}/{table}/part-{seq:08d}-{uuid.uuid4().hex[:8]}"
+        part = self._new_part(table, seq)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
