@@ -19,8 +19,8 @@ from sparkyard.operators import forecast as fc
 from sparkyard.operators import quality
 from sparkyard.operators.indicators import daily_returns, series_bars, with_analytics, with_indicators
 from sparkyard.session import checkpointed
+from sparkyard.sinks.buckets import deal_rows, merge_rows, replace_keys
 from sparkyard.sinks.history import record_run
-from sparkyard.sinks.maintenance import merge_upsert, replace_by_key
 from sparkyard.sinks.store import TableStore
 from sparkyard.sources import quotes
 from sparkyard.sources.tables import read_table
@@ -165,25 +165,23 @@ def latest_n(spark: SparkSession, data_dir: str, n: int = 90) -> DataFrame:
     return bars.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).select(*PRICE_COLUMNS)
 
 
-def load_prices(current: DataFrame, price_bars: DataFrame, symbols: Sequence[str] | None = None,
-                days: int = 180, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The price table after replacing the listed symbols' rows with their
-    trailing-window bars (default list: every symbol in ``price_bars``)."""
-    source = build_price_history(price_bars, symbols, days, as_of)
-    listed = price_bars.select("symbol").distinct() if symbols is None else list(symbols)
-    return replace_by_key(current, source.select(*PRICE_COLUMNS), "symbol", listed)
+def ensure_price_table(store: TableStore, price_bars: DataFrame) -> None:
+    """The stored price table starts as the distinct raw bars, in buckets by symbol."""
+    if not store.exists("price_bars"):
+        deal_rows(store, "price_bars", price_bars.distinct(), "symbol")
 
 
 def market_prices_load(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None,
                        days: int = 180, as_of=DEFAULT_AS_OF, store: TableStore | None = None) -> DataFrame:
-    """Daily load: the stored price table (initially the distinct raw bars)
-    with the listed symbols' rows replaced, written all or nothing."""
+    """Daily load: in the stored price table, the rows of the listed symbols (default:
+    all of ``price_bars``) are replaced with their trailing-window bars, all or nothing.
+    Only buckets of listed symbols are rewritten."""
     store = store or TableStore.fresh(spark, "market")
     bars = _bars(spark, data_dir)
-    current = store.read("price_bars")
-    if current is None:
-        current = store.replace("price_bars", bars.distinct())
-    return store.replace("price_bars", load_prices(current, bars, symbols, days, as_of))
+    ensure_price_table(store, bars)
+    source = build_price_history(bars, symbols, days, as_of)
+    listed = bars.select("symbol").distinct() if symbols is None else list(symbols)
+    return replace_keys(store, "price_bars", source.select(*PRICE_COLUMNS), "symbol", listed)
 
 
 def check_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,26 +204,28 @@ def build_quote_load(payloads: DataFrame) -> DataFrame:
     return quotes.latest_bars(quotes.quote_bars(payloads, fill_missing=0))
 
 
+def load_quotes(store: TableStore, payloads: DataFrame) -> DataFrame:
+    """Store the parsed ``quote_bars`` and, in ``quote_quarantine``, payloads without bars."""
+    store.replace("quote_quarantine", quotes.quarantined_payloads(payloads).distinct())
+    return store.replace("quote_bars", build_quote_load(payloads))
+
+
 def quote_payload_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Parse payloads, keep the newest fetch of each bar, quarantine payloads
     without bars and replace the loaded symbols' rows in the price table."""
     store = store or TableStore.fresh(spark, "market")
-    payloads = read_table(spark, data_dir, "quote_payloads")
-    bars = store.replace("quote_bars", build_quote_load(payloads))
-    store.replace("quote_quarantine", quotes.quarantined_payloads(payloads).distinct())
-    current = store.read("price_bars")
-    if current is None:
-        current = store.replace("price_bars", _bars(spark, data_dir).distinct())
-    store.replace("price_bars", replace_by_key(current, bars.select(*PRICE_COLUMNS), "symbol"))
+    bars = load_quotes(store, read_table(spark, data_dir, "quote_payloads"))
+    ensure_price_table(store, _bars(spark, data_dir))
+    replace_keys(store, "price_bars", bars.select(*PRICE_COLUMNS), "symbol")
     return bars
 
 
 def quote_bars_merge(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    """Upsert parsed quote bars into the distinct raw price table on (symbol, date)."""
+    """Upsert parsed quote bars into the stored price table on (symbol, date)."""
     store = store or TableStore.fresh(spark, "market")
-    target = _bars(spark, data_dir).distinct()
+    ensure_price_table(store, _bars(spark, data_dir))
     source = build_quote_load(read_table(spark, data_dir, "quote_payloads"))
-    return store.replace("price_bars", merge_upsert(target, source, ["symbol", "date"]))
+    return merge_rows(store, "price_bars", source.select(*PRICE_COLUMNS), ["symbol", "date"])
 
 
 # ---------------------------------------------------------------- forecasts
@@ -280,6 +280,24 @@ def market_forecast_daily(spark: SparkSession, data_dir: str, horizon: int = 7,
     return store.replace("market_data", build_market_data(bars, forecasts))
 
 
+def market_quotes_refresh(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None,
+                          store: TableStore | None = None) -> DataFrame:
+    """Daily run: merge new quotes into the price table, then forecast the chosen
+    ``symbols`` (default: those with a new quote) from their whole history and store
+    their closes and forecasts as ``market_data``, in order of symbol and date.
+
+    Series too short to forecast are listed in ``forecast_skipped``.
+    """
+    store = store or TableStore.fresh(spark, "market")
+    quoted = load_quotes(store, read_table(spark, data_dir, "quote_payloads"))
+    ensure_price_table(store, _bars(spark, data_dir))
+    prices = merge_rows(store, "price_bars", quoted.select(*PRICE_COLUMNS), ["symbol", "date"])
+    chosen = prices.join(quoted.select("symbol").distinct(), "symbol", "left_semi") if symbols is None else \
+        prices.where(F.col("symbol").isin(list(symbols)))
+    bars = checkpointed(series_bars(chosen))
+    return store.replace("market_data", build_market_data(bars, run_forecast(store, bars))).orderBy("symbol", "date")
+
+
 def build_market_analytics(bars: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Analytics per bar with any forecast made earlier for the same date."""
     a = with_analytics(bars).select("symbol", "date", "close", "moving_avg_7d", "moving_avg_14d", "rsi_14d")
@@ -540,6 +558,11 @@ SELECT * FROM t WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.symbol = t.symbol AND
 UNION ALL SELECT * FROM s
 """
 
+MARKET_QUOTES_REFRESH_SQL = f"""
+WITH merged AS (SELECT * FROM ({QUOTE_BARS_MERGE_SQL}) m WHERE symbol IN (SELECT symbol FROM ({QUOTE_PAYLOAD_LOAD_SQL}) q))
+SELECT * FROM ({MARKET_FORECAST_DAILY_SQL.replace("FROM price_bars", "FROM merged")}) d ORDER BY symbol, date
+"""
+
 PRICE_BAR_QUALITY_SQL = """
 WITH b AS (SELECT DISTINCT * FROM price_bars),
 days AS (SELECT DISTINCT date FROM b),

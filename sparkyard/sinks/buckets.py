@@ -29,6 +29,13 @@ def bucket_name(key: str, buckets: int) -> Column:
     return F.concat(n.cast("string"), F.lit(f"-of-{buckets}"))
 
 
+def deal_rows(store: TableStore, table: str, rows: DataFrame, key: str, buckets: int = BUCKETS) -> DataFrame:
+    """Make ``rows`` the contents of ``table``, dealt to buckets by ``key``."""
+    column = f"{key}_bucket"
+    store.swap(table, store.parts(table), rows.withColumn(column, bucket_name(key, buckets)), column)
+    return store.read(table)
+
+
 def _change(store: TableStore, table: str, key: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame],
             buckets: int) -> DataFrame:
     """Replace the buckets of the ``touched`` key values by ``change`` of their rows."""
