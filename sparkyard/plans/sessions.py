@@ -10,7 +10,7 @@ partially combined before its shuffle, so the crawler's volume stays spread.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkyard.operators import quality
@@ -61,14 +61,19 @@ def session_channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 CHANNEL_ALIASES = {"fb": "facebook", "e-mail": "email"}
 
 
-def build_canonical_mix(channels: DataFrame) -> DataFrame:
-    """Distinct ``sessions`` per channel name without regard to case, padding and
-    :data:`CHANNEL_ALIASES`, and how many ``spellings`` were mapped to it. NULL and
-    blank channels are one group, named NULL."""
+def canonical_channel() -> Column:
+    """The name of ``channel`` without regard to case, padding and
+    :data:`CHANNEL_ALIASES`; NULL if blank."""
     name = F.nullif(F.lower(F.btrim("channel", F.lit(" \t\n\x0b\x0c\r"))), F.lit(""))
     for alias, canonical in CHANNEL_ALIASES.items():
         name = F.when(name == alias, canonical).otherwise(name)
-    return (channels.where(F.col("sessionId").isNotNull()).select(name.alias("name"), "channel", "sessionId")
+    return name
+
+
+def build_canonical_mix(channels: DataFrame) -> DataFrame:
+    """Distinct ``sessions`` per :func:`canonical_channel`, and how many ``spellings``
+    were mapped to it. NULL and blank channels are one group, named NULL."""
+    return (channels.where(F.col("sessionId").isNotNull()).select(canonical_channel().alias("name"), "channel", "sessionId")
             .groupBy("name").agg(F.count_distinct("sessionId").alias("sessions"), F.count_distinct("channel").alias("spellings"))
             .withColumnRenamed("name", "channel"))
 
