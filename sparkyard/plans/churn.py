@@ -16,7 +16,7 @@ tables; the tests compare both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkyard.functions.bands import age_band, premium_band, tenure_band
@@ -125,19 +125,18 @@ def build_churn_map(fact: DataFrame, dim_address: DataFrame) -> DataFrame:
             .select("individual_id", "churn_date", "churn_flag", "lon", "lat"))
 
 
+def breakdowns(fact_month: Column) -> Column:
+    """Each fact row's ``(category, period)`` pairs: month, state, age, tenure and premium band."""
+    periods = {"monthly": F.date_format(fact_month, "yyyy-MM-dd"), "by_state": F.col("state"), "by_age": age_band("age_in_years"),
+               "by_tenure": tenure_band("days_tenure"), "by_premium": premium_band("annual_premium")}
+    return F.array(*(F.struct(F.lit(category).alias("category"), period.alias("period")) for category, period in periods.items()))
+
+
 def build_churn_metrics(fact: DataFrame) -> DataFrame:
     """Counts by month, state, age, tenure and premium band, stacked as
     ``(period, churn_count, category)``. One scan of the fact: each row expands
     to its five (category, period) pairs, then one partially-aggregated group-by."""
-    pairs = F.array(
-        F.struct(F.lit("monthly").alias("category"),
-                 F.date_format(F.trunc("churn_date", "month"), "yyyy-MM-dd").alias("period")),
-        F.struct(F.lit("by_state").alias("category"), F.col("state").alias("period")),
-        F.struct(F.lit("by_age").alias("category"), age_band("age_in_years").alias("period")),
-        F.struct(F.lit("by_tenure").alias("category"), tenure_band("days_tenure").alias("period")),
-        F.struct(F.lit("by_premium").alias("category"), premium_band("annual_premium").alias("period")),
-    )
-    return (fact.select(F.inline(pairs))
+    return (fact.select(F.inline(breakdowns(F.trunc("churn_date", "month"))))
             .groupBy("category", "period").agg(F.count(F.lit(1)).alias("churn_count"))
             .select("period", "churn_count", "category"))
 
