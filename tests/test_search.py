@@ -147,3 +147,22 @@ def test_custom_encoder_runs_in_batches(spark):
     assert len(rows) == 250 and all(r.v[0] == r.i and len(r.v) == 8 for r in rows)
     with _pytest.raises(Exception, match="expected"):
         embed(df, "t", "v", dim=4, encoder=encoder).collect()
+
+
+def test_exact_neighbours_shuffle_no_more_with_more_blocks(spark, monkeypatch):
+    import numpy as np
+
+    from sparkyard.operators import vectors as vec
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(600, 16)).astype("float32")
+    x[100:130] = x[7]
+    ids = [f"{i:03}" for i in range(600)]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, x)], "id string, values array<float>")
+    found = vec.all_pairs_top_k(table, 4, block_size=50)
+    scores = np.round(x.astype(float) @ x.T.astype(float), vec.TIE_DIGITS)
+    np.fill_diagonal(scores, -np.inf)
+    want = {(ids[q], r + 1, ids[c]) for q in range(600) for r, c in enumerate(np.argsort(-scores[q], kind="stable")[:4])}
+    assert {(r.id, r.rank, r.neighbor_id) for r in found.collect()} == want
+    assert "values" not in found._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(vec, "_ranked", lambda partial, k: partial)
+    assert vec.all_pairs_top_k(table, 4, block_size=50).count() <= 600 * 4 * vec.SHARES
