@@ -47,7 +47,8 @@ def _bucket_vectors(dim: int):
             out.append((v / norm).astype(np.float32))
         return pd.Series(out)
 
-    return run
+    # else a filter on the vectors would encode every text a second time
+    return run.asNondeterministic()
 
 
 def hashed_embedding(text: Column | str, dim: int = 384) -> Column:

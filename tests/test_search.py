@@ -166,3 +166,8 @@ def test_exact_neighbours_shuffle_no_more_with_more_blocks(spark, monkeypatch):
     assert "values" not in found._jdf.queryExecution().executedPlan().toString()
     monkeypatch.setattr(vec, "_ranked", lambda partial, k: partial)
     assert vec.all_pairs_top_k(table, 4, block_size=50).count() <= 600 * 4 * vec.SHARES
+
+
+def test_search_encodes_every_title_once(spark):
+    plan = search.article_search(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 2  # the query and the titles
