@@ -12,16 +12,19 @@ texts to a 2-D NumPy array, run batch by batch through ``mapInPandas``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TOKEN_PATTERN = r"[^\p{L}\p{N}]+"
 BIAS_TOKEN = "<text>"
+# Vectors that a task holds in Python at once.
+ROWS = 1000
 
 
 def token_hashes(text: Column | str) -> Column:
@@ -34,18 +37,22 @@ def token_hashes(text: Column | str) -> Column:
 def _bucket_vectors(dim: int):
     """Vectorised helper: token hashes to signed bucket counts of unit length."""
 
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def run(hashes: pd.Series) -> pd.Series:
-        out = []
-        for h in hashes:
-            h = np.asarray(h, dtype=np.int64)
-            sign = np.where((h >> 32) & 1 == 1, 1.0, -1.0)
-            v = np.bincount(np.mod(h, dim), weights=sign, minlength=dim)
-            norm = np.sqrt(v @ v)
-            if norm == 0:
-                v[0], norm = 1.0, 1.0
-            out.append((v / norm).astype(np.float32))
-        return pd.Series(out)
+    def vectors(hashes: pa.Array) -> pa.Array:
+        n = len(hashes)
+        h = hashes.flatten().to_numpy()
+        row = np.repeat(np.arange(n), hashes.value_lengths().to_numpy())
+        sign = np.where((h >> 32) & 1 == 1, 1.0, -1.0)
+        v = np.bincount(row * dim + np.mod(h, dim), weights=sign, minlength=n * dim).reshape(n, dim)
+        norm = np.sqrt((v * v).sum(axis=1))
+        v[norm == 0, 0] = norm[norm == 0] = 1.0
+        flat = (v / norm[:, None]).astype(np.float32).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, n * dim + 1, dim, dtype=np.int32), flat)
+
+    @F.arrow_udf(T.ArrayType(T.FloatType()))
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for hashes in batches:
+            for start in range(0, len(hashes), ROWS):
+                yield vectors(hashes.slice(start, ROWS))
 
     # else a filter on the vectors would encode every text a second time
     return run.asNondeterministic()
@@ -55,7 +62,9 @@ def hashed_embedding(text: Column | str, dim: int = 384) -> Column:
     """Unit-length ``array<float>`` of ``dim`` elements for a text column.
 
     Tokenising and hashing run in the JVM; only the hash arrays travel, in
-    Arrow batches, to a NumPy ``bincount`` (linear in the number of tokens)."""
+    Arrow batches, to a NumPy ``bincount`` (linear in the number of tokens).
+    Vectors return :data:`ROWS` at a time, so a task's memory does not depend on
+    the size of its batches."""
     return _bucket_vectors(dim)(token_hashes(text))
 
 

@@ -171,3 +171,17 @@ def test_exact_neighbours_shuffle_no_more_with_more_blocks(spark, monkeypatch):
 def test_search_encodes_every_title_once(spark):
     plan = search.article_search(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 2  # the query and the titles
+
+
+def test_vectors_leave_python_in_small_batches():
+    import numpy as np
+    import pyarrow as pa
+
+    from sparkyard.operators import encoder
+    hashes = [[i, i + 8, 3 - i] for i in range(2500)]
+    batches = list(encoder._bucket_vectors(8).func(iter([pa.array(hashes[:2100]), pa.array(hashes[2100:])])))
+    assert max(len(b) for b in batches) <= encoder.ROWS and sum(len(b) for b in batches) == 2500
+    for h, v in zip(hashes, (v for b in batches for v in b.to_pylist())):
+        want = np.bincount(np.mod(h, 8), weights=[1.0 if x >> 32 & 1 else -1.0 for x in h], minlength=8)
+        norm = np.linalg.norm(want)
+        assert np.allclose(v, want / norm if norm else np.eye(8)[0])
